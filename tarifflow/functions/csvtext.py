@@ -51,31 +51,3 @@ def encode_field(value: Column) -> Column:
 def encode_record(values: Column) -> Column:
     """One CSV record (without its line feed) from an array of values."""
     return F.array_join(F.transform(values, encode_field), ",")
-
-
-def fields_map(names: Column, values: Column) -> Column:
-    """Map header names to field values, padding short records with NULL and
-    dropping fields beyond the header. A repeated name keeps its first field."""
-    keep = F.filter(
-        F.sequence(F.lit(0), F.size(names) - 1),
-        lambda i: F.array_position(names, F.get(names, i)) == i + 1,
-    )
-    return F.map_from_arrays(
-        F.transform(keep, lambda i: F.get(names, i)),
-        F.transform(keep, lambda i: F.get(values, i)),
-    )
-
-
-def lower_keys(fields: Column) -> Column:
-    """The same map with lower-cased names; among names equal but for case the
-    first one in header order wins."""
-    keys = F.map_keys(fields)
-    low = F.transform(keys, F.lower)
-    keep = F.filter(
-        F.sequence(F.lit(0), F.greatest(F.size(keys) - 1, F.lit(0))),
-        lambda i: F.coalesce(F.array_position(low, F.get(low, i)) == i + 1, F.lit(False)),
-    )
-    return F.map_from_arrays(
-        F.transform(keep, lambda i: F.get(low, i)),
-        F.transform(keep, lambda i: F.element_at(fields, F.get(keys, i))),
-    )

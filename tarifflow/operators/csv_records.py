@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarifflow.functions.csvtext import empty_to_null, fields_map, quote_count, split_record
+from tarifflow.functions.csvtext import empty_to_null, quote_count, split_record
 
 # Lines per block of the two-level running sums. A block is one bounded
 # window partition; block totals are one row per block.
@@ -107,10 +107,12 @@ def csv_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
 def split_headers(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Separate header records from data records and split both into fields.
 
-    headers: object_key, names (a leading U+FEFF removed from the first name,
-    empty names kept as ''), bom, header_closed.
-    data: object_key, record_no (data records numbered from 1), values (raw
-    field texts, '' for empty), n_lines, closed.
+    headers (one row per object, small): object_key, names (a leading U+FEFF
+    removed from the first name, empty names kept as ''), bom, header_closed,
+    low_names (lower-cased), keep_idx and keep_names (first occurrence of each
+    name). Name resolution happens here once per object, not per record.
+    data: object_key, record_no (data records numbered from 1), values (field
+    texts, NULL for empty), n_fields (count before padding), n_lines, closed.
     """
     head = records.where(F.col("record_seq") == 1)
     headers = head.select(
@@ -119,16 +121,50 @@ def split_headers(records: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("text").startswith(BOM).alias("bom"),
         F.col("closed").alias("header_closed"),
     )
+    idx = F.sequence(F.lit(0), F.size("names") - 1)
+    keep = F.filter(idx, lambda i: F.array_position(F.col("names"), F.get(F.col("names"), i)) == i + 1)
+    headers = (
+        headers.withColumn("low_names", F.transform("names", F.lower))
+        .withColumn("keep_idx", keep)
+        .withColumn("keep_names", F.transform(keep, lambda i: F.get(F.col("names"), i)))
+    )
     data = records.where(F.col("record_seq") > 1).select(
         "object_key",
         (F.col("record_seq") - 1).alias("record_no"),
-        split_record(F.col("text")).alias("values"),
+        split_record(F.col("text")).alias("raw"),
+        "n_lines",
+        "closed",
+    ).select(
+        "object_key",
+        "record_no",
+        empty_to_null(F.col("raw")).alias("values"),
+        F.size("raw").alias("n_fields"),
         "n_lines",
         "closed",
     )
     return headers, data
 
 
+def with_header(data: DataFrame, headers: DataFrame, extra: list | None = None) -> DataFrame:
+    """Attach each record's header (a small table, broadcast at run time by AQE)
+    and build its fields map from precomputed positions."""
+    h = headers.select("object_key", "keep_idx", "keep_names", "low_names", *(extra or []))
+    j = data.join(h, "object_key")
+    fields = F.map_from_arrays(
+        F.col("keep_names"), F.transform("keep_idx", lambda i: F.get(F.col("values"), i))
+    )
+    return j.withColumn("fields", fields)
+
+
+def field_by_name(name: str) -> "F.Column":
+    """Value of the first header name equal to ``name`` ignoring case, else NULL.
+
+    Expects a record joined with its header (values, low_names).
+    """
+    pos = F.array_position(F.col("low_names"), F.lit(name.lower()))
+    return F.when(pos > 0, F.get(F.col("values"), (pos - 1).cast("int")))
+
+
 def parse_delivery_csv(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Every data record of every CSV object, keyed by its own header names.
 
@@ -137,11 +173,7 @@ def parse_delivery_csv(lines: DataFrame, block_lines: int = BLOCK_LINES) -> Data
     fields beyond the header dropped, and repeated records all kept.
     """
     headers, data = split_headers(csv_records(lines, block_lines))
-    return data.join(headers.select("object_key", "names"), "object_key").select(
-        "object_key",
-        "record_no",
-        fields_map(F.col("names"), empty_to_null(F.col("values"))).alias("fields"),
-    )
+    return with_header(data, headers).select("object_key", "record_no", "fields")
 
 
 def header_table(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tarifflow import config
 from tarifflow.functions.codes import country_code, with_supplier_code
-from tarifflow.functions.csvtext import lower_keys
+from tarifflow.operators.csv_records import field_by_name
 from tarifflow.functions.dates import parse_us_date
 
 
@@ -27,15 +27,15 @@ def union_columns(headers: Sequence[Sequence[str]]) -> list[str]:
 def union_by_name(records: DataFrame, headers: Sequence[tuple[str, Sequence[str]]]) -> DataFrame:
     """Stack the records of ordered deliveries into one all-string table.
 
-    ``records`` holds object_key and fields (parsed records); ``headers`` is
-    the ordered list of (object_key, header names) of the deliveries, which
-    is metadata. Every record is kept; a column a delivery lacks is NULL.
+    ``records`` are parsed records joined with their header (values,
+    low_names); ``headers`` is the ordered list of (object_key, header names)
+    of the deliveries, which is metadata. Every record is kept; a column a
+    delivery lacks is NULL.
     """
     keys = [k for k, _ in headers]
     cols = union_columns([names for _, names in headers])
-    low = lower_keys(F.col("fields"))
-    rows = records.where(F.col("object_key").isin(keys)).select(low.alias("__low"))
-    return rows.select(*[F.element_at("__low", F.lit(c.lower())).alias(c) for c in cols]) if cols else rows.select()
+    rows = records.where(F.col("object_key").isin(keys))
+    return rows.select(*[field_by_name(c).alias(c) for c in cols])
 
 
 def standardize_rows(
@@ -90,14 +90,13 @@ def standardize_fields(
     and other headers are dropped. ``keep`` columns of ``parsed`` are carried
     in front; ``keep_raw`` source names are carried as ``raw_<name>``.
     """
-    low = lower_keys(F.col("fields"))
     cols = [F.col(k) for k in keep]
     for s, t in config.RENAMES.items():
-        v = F.element_at(low, F.lit(s))
+        v = field_by_name(s)
         if t in config.DATE_COLUMNS:
             v = parse_us_date(v)
         elif t == "CTRY_CD":
             v = country_code(v)
         cols.append(v.alias(t))
-    cols += [F.element_at(low, F.lit(s)).alias(f"raw_{s}") for s in keep_raw]
+    cols += [field_by_name(s).alias(f"raw_{s}") for s in keep_raw]
     return with_supplier_code(parsed.select(*cols), directory)

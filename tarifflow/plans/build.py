@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarifflow import config
-from tarifflow.operators.csv_records import csv_records, lines_of, split_headers
-from tarifflow.functions.csvtext import empty_to_null, fields_map
+from tarifflow.operators.csv_records import csv_records, lines_of, split_headers, with_header
 from tarifflow.operators.manifest import latest_snapshots, require_countries, skipped_csv_names
 from tarifflow.operators.standardize import standardize_rows, union_by_name
 from tarifflow.session import collect_bounded, refuse_overlap
@@ -26,19 +25,14 @@ class Deliveries:
 
     chosen: list  # rows of feed_country, object_key, snapshot_date in country order
     headers: list  # (object_key, header names) in country order
-    records: DataFrame  # object_key, record_no, fields
+    records: DataFrame  # object_key, record_no, values, low_names, fields
     skipped: list = field(default_factory=list)
 
 
 def parse_objects(lines: DataFrame, objects: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse only the listed objects: (headers, records with fields)."""
     headers, data = split_headers(csv_records(lines_of(lines, objects)))
-    records = data.join(headers.select("object_key", "names"), "object_key").select(
-        "object_key",
-        "record_no",
-        fields_map(F.col("names"), empty_to_null(F.col("values"))).alias("fields"),
-    )
-    return headers, records
+    return headers, with_header(data, headers)
 
 
 def choose_latest(

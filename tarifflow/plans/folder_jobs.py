@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from tarifflow import config
 from tarifflow.functions.dates import as_of_date
 from tarifflow.operators import audit as audit_ops
-from tarifflow.operators import reports
+from tarifflow.operators import history as history_ops
+from tarifflow.operators import listing_reports, quality, reports
+from tarifflow.operators.csv_records import csv_records, split_headers, with_header
 from tarifflow.operators.csv_records import parse_delivery_csv as parse_lines
 from tarifflow.operators.manifest import landing_manifest as manifest_of
 from tarifflow.operators.manifest import latest_snapshots, require_countries
@@ -26,7 +28,7 @@ from tarifflow.plans.audit import expiry_audit as run_audit
 from tarifflow.plans.build import BuildResult, build_rate_tables as run_build, choose_latest
 from tarifflow.session import collect_bounded, new_run_folder, run_token, workspace
 from tarifflow.sources.landing import landing
-from tarifflow.sources.tables import export_csv, read_export_csv, register_table
+from tarifflow.sources.tables import export_csv, publish_layer, read_export_csv, register_table
 
 # Audit date of the reports that take one and have no natural default.
 REPORT_AS_OF = config.CALENDAR_LAST
@@ -167,3 +169,198 @@ def overlap_depth(spark: SparkSession, folder: str) -> DataFrame:
 def price_stats_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Energy price statistics per country, category and charge type."""
     return reports.price_stats(_build(spark, folder).standardized)
+
+
+# --- listing reports ---------------------------------------------------------
+
+
+def name_date_rules_disagree(spark: SparkSession, folder: str) -> DataFrame:
+    """Objects whose two file-name date rules give different dates."""
+    return listing_reports.name_date_rules_disagree(landing(spark, folder).manifest.where("listed"))
+
+
+def unconverted_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Workbooks that never reach the tables, with the reason."""
+    m = manifest_of(landing(spark, folder).objects)
+    return listing_reports.unconverted_workbooks(m, config.CONVERT_COUNTRIES)
+
+
+def late_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries that arrived over a week late or after a newer one."""
+    return listing_reports.late_deliveries(manifest_of(landing(spark, folder).objects))
+
+
+def delivery_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaps of more than 31 days between consecutive snapshot dates per country."""
+    return listing_reports.delivery_gaps(manifest_of(landing(spark, folder).objects))
+
+
+def stale_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Countries whose newest arrived snapshot is over 35 days old on the report date."""
+    return listing_reports.stale_feeds(
+        manifest_of(landing(spark, folder).objects), REPORT_AS_OF, config.LOAD_COUNTRIES
+    )
+
+
+def snapshot_in_force_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """For each country and calendar day, the delivery chosen by name date."""
+    return listing_reports.snapshot_in_force_by_day(
+        manifest_of(landing(spark, folder).objects),
+        config.LOAD_COUNTRIES,
+        config.CALENDAR_FIRST,
+        config.CALENDAR_LAST,
+    )
+
+
+def refresh_inputs_by_arrival(spark: SparkSession, folder: str) -> DataFrame:
+    """For each country and day, the delivery a daily refresh actually found."""
+    return listing_reports.refresh_inputs_by_arrival(
+        manifest_of(landing(spark, folder).objects),
+        config.LOAD_COUNTRIES,
+        config.CALENDAR_FIRST,
+        config.CALENDAR_LAST,
+    )
+
+
+def landing_inventory_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Objects, bytes and dates per country folder and file format."""
+    return listing_reports.landing_inventory_summary(landing(spark, folder).objects)
+
+
+def ignored_objects(spark: SparkSession, folder: str) -> DataFrame:
+    """Objects no job would read, with every reason."""
+    return listing_reports.ignored_objects(landing(spark, folder).objects)
+
+
+def redelivered_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshots delivered more than once, whether the copies are identical, and the winner."""
+    return listing_reports.redelivered_snapshots(landing(spark, folder).objects)
+
+
+# --- delivery history ----------------------------------------------------------
+
+
+def _history_parts(spark: SparkSession, folder: str, keep_raw: tuple[str, ...] = ()):
+    land = landing(spark, folder)
+    deliveries, headers, records = history_ops.delivery_records(land.manifest.where("listed"), land.lines)
+    hist = history_ops.standardize_history(deliveries, records, land.directory, keep_raw)
+    return land, deliveries, headers, records, hist
+
+
+def _history(spark: SparkSession, folder: str) -> DataFrame:
+    return _history_parts(spark, folder)[-1]
+
+
+def standardize_all_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Standardize every CSV delivery ever received into the history table."""
+    hist = _history(spark, folder)
+    path = publish_layer(spark, hist, workspace(spark, "tables", "history"))
+    return spark.read.parquet(path)
+
+
+def current_tariffs(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest row of every tariff key across all deliveries, upserted by key."""
+    cur = history_ops.current_tariffs(_history(spark, folder))
+    path = publish_layer(spark, cur, workspace(spark, "tables", "current"))
+    return spark.read.parquet(path)
+
+
+def tariff_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Validity-dated versions of each tariff across consecutive deliveries."""
+    _, deliveries, _, _, hist = _history_parts(spark, folder)
+    return history_ops.tariff_versions(hist, deliveries)
+
+
+def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Tariffs added, removed or changed against the country's previous delivery."""
+    _, deliveries, _, _, hist = _history_parts(spark, folder)
+    return history_ops.snapshot_diff(hist, deliveries)
+
+
+def price_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Energy price changes between consecutive deliveries of a country."""
+    _, deliveries, _, _, hist = _history_parts(spark, folder)
+    return history_ops.price_changes(hist, deliveries)
+
+
+def header_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each delivery's header against the expected column list."""
+    _, deliveries, headers, _, _ = _history_parts(spark, folder)
+    return quality.header_drift(deliveries, headers)
+
+
+def header_names_seen(spark: SparkSession, folder: str) -> DataFrame:
+    """Every header name that arrived, with when, how often and from where."""
+    _, deliveries, headers, _, _ = _history_parts(spark, folder)
+    return quality.header_names_seen(deliveries, headers)
+
+
+def csv_structure_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Records with too few or too many fields, and files ending inside quotes."""
+    lines = landing(spark, folder).lines
+    headers, data = split_headers(csv_records(lines))
+    return quality.csv_structure_errors(headers, data)
+
+
+def text_hygiene_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Line endings, BOMs, padded fields, non-NFC text and multi-line records per object."""
+    lines = landing(spark, folder).lines
+    headers, data = split_headers(csv_records(lines))
+    return quality.text_hygiene(lines, with_header(data, headers))
+
+
+def quarantine_invalid_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Split the history into valid rows and a quarantine with failed checks."""
+    hist = quality.with_reasons(_history(spark, folder))
+    staged = publish_layer(spark, hist, workspace(spark, "tables", "checked_history"))
+    checked = spark.read.parquet(staged)
+    publish_layer(spark, checked.where(F.size("reasons") == 0).drop("reasons"), workspace(spark, "tables", "valid"))
+    bad = checked.where(F.size("reasons") > 0).select(
+        *config.STANDARD_COLUMNS, "source_key", "record_no", "reasons"
+    )
+    path = publish_layer(spark, bad, workspace(spark, "tables", "quarantine"))
+    return spark.read.parquet(path)
+
+
+def unknown_supplier_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Supplier texts that map to no code, to grow the dictionary."""
+    return quality.unknown_supplier_names(_history(spark, folder))
+
+
+def unmapped_country_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Country texts that map to no country code."""
+    hist = _history_parts(spark, folder, keep_raw=("pais",))[-1]
+    return quality.unmapped_country_values(hist)
+
+
+def unparsable_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Non-empty date texts that did not parse, per column and text."""
+    hist = _history_parts(spark, folder, keep_raw=config.SOURCE_DATE_COLUMNS)[-1]
+    return quality.unparsable_dates(hist)
+
+
+def duplicate_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Standardized records occurring more than once, within or across deliveries."""
+    return quality.duplicate_records(_history(spark, folder))
+
+
+def numeric_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """The price texts of every history row as exact decimals."""
+    return quality.numeric_prices(_history(spark, folder))
+
+
+def consumption_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct consumption text as a band with bounds."""
+    return quality.consumption_bands(_history(spark, folder))
+
+
+def supplier_country_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows whose supplier code belongs to another country."""
+    land, _, _, _, hist = _history_parts(spark, folder)
+    return quality.supplier_country_mismatch(hist, land.directory)
+
+
+def supplier_directory_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each dictionary entry is matched; unused entries flagged."""
+    land, _, _, _, hist = _history_parts(spark, folder)
+    return quality.supplier_directory_usage(hist, land.directory)
