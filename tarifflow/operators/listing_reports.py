@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarifflow.functions.paths import manifest_columns, sibling_csv_path
-from tarifflow.operators.manifest import csv_candidates, latest_workbooks
+from tarifflow.operators.manifest import MANIFEST_SQL_CTE, csv_candidates, latest_workbooks
 
 
 def name_date_rules_disagree(manifest: DataFrame) -> DataFrame:
@@ -237,3 +237,40 @@ def redelivered_snapshots(objects: DataFrame) -> DataFrame:
         F.min("object_key").alias("winner"),
     )
     return g.where(F.col("n") >= 2).select("feed_country", "name_date", "keys", "same_etag", "winner")
+
+
+# Reference SQL (DuckDB dialect) for the listing reports, built on the
+# manifest computed in SQL; used to test the operators above.
+
+NAME_DATE_RULES_DISAGREE_SQL = MANIFEST_SQL_CTE + """
+SELECT object_key, name_date, digits_date, format FROM manifest
+WHERE name_date IS DISTINCT FROM digits_date
+"""
+
+LANDING_INVENTORY_SUMMARY_SQL = MANIFEST_SQL_CTE + """
+SELECT feed_country, format, count(*) AS objects, sum(size_bytes) AS bytes,
+       count(*) FILTER (WHERE size_bytes = 0) AS empty,
+       min(name_date) AS first_date, max(name_date) AS last_date, max(last_modified) AS last_arrival
+FROM manifest_all GROUP BY feed_country, format
+"""
+
+DELIVERY_GAPS_SQL = MANIFEST_SQL_CTE + """
+, d AS (
+  SELECT DISTINCT feed_country, name_date FROM manifest
+  WHERE feed_country IS NOT NULL AND matches_name AND object_key LIKE '%.csv' AND name_date IS NOT NULL
+), p AS (
+  SELECT feed_country, name_date AS gap_start,
+         lead(name_date) OVER (PARTITION BY feed_country ORDER BY name_date) AS gap_end
+  FROM d
+)
+SELECT feed_country, gap_start, gap_end, CAST(gap_end - gap_start AS INTEGER) AS gap_days
+FROM p WHERE gap_end - gap_start > 31
+"""
+
+REDELIVERED_SNAPSHOTS_SQL = MANIFEST_SQL_CTE + """
+SELECT feed_country, name_date, list_sort(list(object_key)) AS keys,
+       count(DISTINCT etag) = 1 AS same_etag, min(object_key) AS winner
+FROM manifest
+WHERE feed_country IS NOT NULL AND matches_name AND object_key LIKE '%.csv' AND name_date IS NOT NULL
+GROUP BY feed_country, name_date HAVING count(*) >= 2
+"""

@@ -110,3 +110,45 @@ def require_countries(chosen_rows: list, countries: Sequence[str], what: str) ->
     missing = [c for c in countries if c not in have]
     if missing:
         raise ValueError(f"no {what} for configured countries: {', '.join(missing)}")
+
+
+# Reference SQL (DuckDB dialect) over the landing_objects table: the same
+# manifest computed independently of Spark, used to test the operators above.
+MANIFEST_SQL_CTE = r"""
+WITH parts AS (
+  SELECT object_key, size_bytes, last_modified, etag,
+         regexp_extract(object_key, '([^/]*)$', 1) AS seg,
+         NULLIF(regexp_extract(object_key, '^[^/]*/public_rates_([^/]+)/', 1), '') AS feed_country,
+         split_part(CASE WHEN contains(object_key, '_')
+                         THEN regexp_extract(object_key, '_([^_]*)$', 1) ELSE object_key END, '.', 1) AS name_token,
+         NULLIF(regexp_extract(substr(object_key, strpos(object_key, '/') + 1), '([0-9]{8})', 1), '') AS digits_token
+  FROM landing_objects
+), manifest_all AS (
+  SELECT object_key, feed_country,
+         CASE WHEN contains(seg, '.') THEN lower(regexp_extract(seg, '\.([^.]*)$', 1)) END AS format,
+         CASE WHEN regexp_full_match(name_token, '[0-9]{8}')
+              THEN CAST(try_strptime(name_token, '%Y%m%d') AS DATE) END AS name_date,
+         CAST(try_strptime(digits_token, '%Y%m%d') AS DATE) AS digits_date,
+         COALESCE(contains(seg, 'public_rate_' || feed_country || '_'), false) AS matches_name,
+         size_bytes, last_modified, etag,
+         size_bytes > 0 AND NOT regexp_matches(seg, '^[_.]') AS listed
+  FROM parts
+), manifest AS (
+  SELECT * FROM manifest_all WHERE listed
+)
+"""
+
+LANDING_MANIFEST_SQL = MANIFEST_SQL_CTE + """
+SELECT object_key, feed_country, format, name_date, digits_date, matches_name, size_bytes, last_modified
+FROM manifest
+"""
+
+LATEST_SNAPSHOT_SQL = MANIFEST_SQL_CTE + """
+SELECT feed_country,
+       first(object_key ORDER BY name_date DESC, object_key) AS object_key,
+       max(name_date) AS snapshot_date
+FROM manifest
+WHERE feed_country IN ('bo', 'hn', 'gt', 'sv') AND matches_name
+  AND object_key LIKE '%.csv' AND name_date IS NOT NULL
+GROUP BY feed_country
+"""

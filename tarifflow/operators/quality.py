@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import LongType, StringType
 
 from tarifflow import config
 from tarifflow.functions.dates import parse_us_date
@@ -62,7 +63,7 @@ def csv_structure_errors(headers: DataFrame, records: DataFrame) -> DataFrame:
     return out.where(F.col("problem").isNotNull())
 
 
-@pandas_udf("long")
+@pandas_udf(LongType())
 def _count_not_nfc(values: pd.Series) -> pd.Series:
     """Number of strings in each array that differ from their NFC form."""
     import unicodedata
@@ -75,7 +76,7 @@ def _count_not_nfc(values: pd.Series) -> pd.Series:
     return values.map(n).astype("int64")
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def nfc(texts: pd.Series) -> pd.Series:
     """NFC normal form of each text."""
     import unicodedata
@@ -157,25 +158,27 @@ def duplicate_records(history: DataFrame) -> DataFrame:
     return g.where(F.col("occurrences") >= 2)
 
 
-QUARANTINE_CHECKS = (
-    ("no_report_date", F.col("RPRT_DT").isNull()),
-    ("no_country", F.col("CTRY_CD").isNull()),
-    ("no_supplier", F.col("SPLY_NM_FULL").isNull()),
-    ("unknown_supplier", (F.col("SPLY_NM") == config.UNKNOWN_SUPPLIER) & F.col("SPLY_NM_FULL").isNotNull()),
-    ("no_start", F.col("INV_PBL_RT_START").isNull()),
-    ("no_end", F.col("INV_PBL_RT_END").isNull()),
-    (
-        "end_before_start",
-        F.col("INV_PBL_RT_START").isNotNull()
-        & F.col("INV_PBL_RT_END").isNotNull()
-        & (F.col("INV_PBL_RT_END") < F.col("INV_PBL_RT_START")),
-    ),
-)
+def quarantine_checks() -> tuple:
+    """The named required-field checks, in reporting order."""
+    return (
+        ("no_report_date", F.col("RPRT_DT").isNull()),
+        ("no_country", F.col("CTRY_CD").isNull()),
+        ("no_supplier", F.col("SPLY_NM_FULL").isNull()),
+        ("unknown_supplier", (F.col("SPLY_NM") == config.UNKNOWN_SUPPLIER) & F.col("SPLY_NM_FULL").isNotNull()),
+        ("no_start", F.col("INV_PBL_RT_START").isNull()),
+        ("no_end", F.col("INV_PBL_RT_END").isNull()),
+        (
+            "end_before_start",
+            F.col("INV_PBL_RT_START").isNotNull()
+            & F.col("INV_PBL_RT_END").isNotNull()
+            & (F.col("INV_PBL_RT_END") < F.col("INV_PBL_RT_START")),
+        ),
+    )
 
 
 def with_reasons(history: DataFrame) -> DataFrame:
     """History rows with the names of every failed required-field check."""
-    reasons = F.array(*[F.when(cond, F.lit(name)) for name, cond in QUARANTINE_CHECKS])
+    reasons = F.array(*[F.when(cond, F.lit(name)) for name, cond in quarantine_checks()])
     return history.withColumn("reasons", F.filter(reasons, lambda r: r.isNotNull()))
 
 

@@ -17,7 +17,10 @@ from tarifflow import config
 from tarifflow.functions.dates import as_of_date
 from tarifflow.operators import audit as audit_ops
 from tarifflow.operators import history as history_ops
-from tarifflow.operators import listing_reports, quality, reports
+from tarifflow.operators import listing_reports, quality, reports, workbook_reports
+from tarifflow.operators import requests as requests_ops
+from tarifflow.operators import workbooks as workbook_ops
+from tarifflow.plans import convert, incremental, refresh
 from tarifflow.operators.csv_records import csv_records, split_headers, with_header
 from tarifflow.operators.csv_records import parse_delivery_csv as parse_lines
 from tarifflow.operators.manifest import landing_manifest as manifest_of
@@ -364,3 +367,142 @@ def supplier_directory_usage(spark: SparkSession, folder: str) -> DataFrame:
     """How often each dictionary entry is matched; unused entries flagged."""
     land, _, _, _, hist = _history_parts(spark, folder)
     return quality.supplier_directory_usage(hist, land.directory)
+
+
+# --- requests ------------------------------------------------------------------
+
+
+def request_log_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each logged audit request once, with the number of copies received."""
+    return requests_ops.dedup_requests(landing(spark, folder).requests)
+
+
+def audit_request_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Every logged audit request answered with its own date, label and countries."""
+    land = landing(spark, folder)
+    eff = requests_ops.effective_requests(land.requests)
+    rows = incremental.newest_rows_by_country(land.manifest.where("listed"), land.lines, land.directory, None)
+    return requests_ops.answer_requests(eff, rows.select("feed_country", "INV_PBL_RT_END"))
+
+
+# --- incremental tables ----------------------------------------------------------
+
+
+def replace_country_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    """A run for bo, hn, gt, sv then a run for gt, co over a table partitioned by country."""
+    land = landing(spark, folder)
+    m = land.manifest.where("listed")
+    path = new_run_folder(spark, "tables", "by_country")
+    for countries in (list(config.LOAD_COUNTRIES), ["gt", "co"]):
+        rows = incremental.newest_rows_by_country(m, land.lines, land.directory, countries)
+        incremental.replace_country_partitions(rows, path)
+    return spark.read.parquet(path).select(*config.STANDARD_COLUMNS, "feed_country")
+
+
+def incremental_history_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the history from a listing cut at mid-arrival, then bring it current.
+
+    The second run reads only deliveries that arrived after the cut.
+    """
+    land = landing(spark, folder)
+    m = land.manifest.where("listed")
+    state = new_run_folder(spark, "state", "history")
+    cut = m.agg(F.percentile_approx(F.unix_micros(F.col("last_modified").cast("timestamp")), 0.5)).collect()[0][0]
+    early = m.where(F.unix_micros(F.col("last_modified").cast("timestamp")) <= F.lit(cut))
+    incremental.incremental_history_load(spark, early, land.lines, land.directory, state)
+    return incremental.incremental_history_load(spark, m, land.lines, land.directory, state)
+
+
+# --- whole refresh -------------------------------------------------------------------
+
+
+def _refresh(spark: SparkSession, folder: str, stop_after: str | None = None, base: str | None = None):
+    land = landing(spark, folder)
+    base = base or new_run_folder(spark, "refresh")
+    paths = refresh.RefreshPaths(
+        converted=f"{base}/landing",
+        raw=f"{base}/raw",
+        standardized=f"{base}/standardized",
+        exports=f"{base}/exports",
+        alerts=f"{base}/alerts",
+    )
+    return refresh.full_refresh(
+        spark,
+        land.objects,
+        land.lines,
+        land.cells,
+        land.workbooks,
+        land.directory,
+        paths,
+        as_of_date(None),
+        input_paths=[folder],
+        stop_after=stop_after,
+    )
+
+
+def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Convert workbooks, build both tables, register the table and audit it today."""
+    return _refresh(spark, folder).verdict
+
+
+def rerun_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+    """A refresh stopped after its build, then run again to completion."""
+    base = new_run_folder(spark, "refresh")
+    try:
+        _refresh(spark, folder, stop_after="build", base=base)
+    except refresh.RefreshStopped:
+        pass
+    return _refresh(spark, folder, base=base).verdict
+
+
+# --- workbooks ---------------------------------------------------------------------
+
+
+def decode_workbook_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every workbook's first sheet as rows of text cells under its header."""
+    land = landing(spark, folder)
+    return workbook_ops.decode_workbook_rows(land.cells, land.workbooks)[0]
+
+
+def normalize_workbook_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded workbook rows with the three date fields as month/day/year text."""
+    land = landing(spark, folder)
+    rows, _ = workbook_ops.decode_workbook_rows(land.cells, land.workbooks)
+    return workbook_ops.normalize_workbook_dates(rows)[0]
+
+
+def converted_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The exact CSV lines conversion writes for each chosen workbook."""
+    land = landing(spark, folder)
+    return convert.converted_lines(land.manifest.where("listed"), land.cells, land.workbooks).lines
+
+
+def convert_latest_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Convert each default country's newest workbook; report what was written."""
+    land = landing(spark, folder)
+    conv = convert.converted_lines(land.manifest.where("listed"), land.cells, land.workbooks)
+    done = convert.write_conversions(spark, conv, workspace(spark, "converted"))
+    return done.report
+
+
+def workbook_sheet_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Every workbook sheet: name, extent and date system."""
+    land = landing(spark, folder)
+    return workbook_reports.sheet_inventory(land.cells, land.workbooks)
+
+
+def workbook_cell_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Error and formula cells per first-sheet column."""
+    return workbook_reports.cell_errors(landing(spark, folder).cells)
+
+
+def workbook_csv_equivalence(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each workbook's converted CSV still matches a fresh conversion."""
+    land = landing(spark, folder)
+    return workbook_reports.csv_equivalence(land.objects, land.lines, land.cells, land.workbooks)
+
+
+def workbook_dates_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Workbook report dates against the file-name date, catching date-system slips."""
+    land = landing(spark, folder)
+    return workbook_reports.dates_check(land.manifest.where("listed"), land.cells, land.workbooks)
