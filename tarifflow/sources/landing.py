@@ -74,8 +74,9 @@ class Landing:
 
     @property
     def manifest(self) -> DataFrame:
-        """Every listed object with its feed country, format and name dates."""
-        return manifest_columns(self.objects)
+        """Objects a listing returns (non-empty, not hidden) with feed country,
+        format, name dates and all listing columns."""
+        return manifest_columns(self.objects).where("listed")
 
 
 def landing(spark: SparkSession, folder: str) -> Landing:
