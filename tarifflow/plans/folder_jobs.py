@@ -19,6 +19,7 @@ from tarifflow.operators import audit as audit_ops
 from tarifflow.operators import history as history_ops
 from tarifflow.operators import listing_reports, quality, reports, workbook_reports
 from tarifflow.operators import requests as requests_ops
+from tarifflow.operators import suppliers
 from tarifflow.operators import workbooks as workbook_ops
 from tarifflow.plans import convert, incremental, refresh
 from tarifflow.operators.csv_records import csv_records, split_headers, with_header
@@ -506,3 +507,38 @@ def workbook_dates_check(spark: SparkSession, folder: str) -> DataFrame:
     """Workbook report dates against the file-name date, catching date-system slips."""
     land = landing(spark, folder)
     return workbook_reports.dates_check(land.manifest.where("listed"), land.cells, land.workbooks)
+
+
+# --- sketches, matching and outliers ------------------------------------------------
+
+
+def approx_distinct_suppliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct supplier texts per country, with exact row counts."""
+    return suppliers.approx_distinct_suppliers(_history(spark, folder))
+
+
+def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile energy price per country code."""
+    return suppliers.approx_price_quantiles(_history(spark, folder))
+
+
+def approx_top_supplier_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most frequent supplier texts per country."""
+    return suppliers.top_supplier_names(_history(spark, folder))
+
+
+def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Energy prices more than five MADs from their group's median."""
+    return suppliers.price_outliers(_history(spark, folder))
+
+
+def supplier_name_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Supplier spellings grouped into connected components with their code."""
+    land, _, _, _, hist = _history_parts(spark, folder)
+    return suppliers.supplier_name_clusters(hist, land.directory)
+
+
+def fuzzy_supplier_match(spark: SparkSession, folder: str) -> DataFrame:
+    """The closest dictionary supplier for every unknown supplier text."""
+    land, _, _, _, hist = _history_parts(spark, folder)
+    return suppliers.fuzzy_supplier_match(hist, land.directory)
