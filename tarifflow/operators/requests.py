@@ -33,17 +33,21 @@ def effective_requests(requests: DataFrame, default_countries: Sequence[str] = c
     )
 
 
-def expired_counts_as_of(std_by_country: DataFrame, points: DataFrame) -> DataFrame:
+def end_date_counts(std_by_country: DataFrame) -> DataFrame:
+    """Rows per (feed_country, end date d): a partial aggregation of the table."""
+    return std_by_country.where(F.col("INV_PBL_RT_END").isNotNull()).groupBy(
+        "feed_country", F.col("INV_PBL_RT_END").alias("d")
+    ).agg(F.count(F.lit(1)).alias("n"))
+
+
+def expired_counts_as_of(ends: DataFrame, points: DataFrame) -> DataFrame:
     """Rows with end date on or before each (feed_country, as_of) point.
 
-    ``std_by_country`` has feed_country and INV_PBL_RT_END. Rows are counted
-    per (country, end date) first; points and end dates are then stacked and
-    a running total per country answers every point. The window holds one
-    row per distinct date of a country, never the table's rows.
+    ``ends`` holds counts per (feed_country, d) from ``end_date_counts``.
+    Points and end dates are stacked and a running total per country answers
+    every point: the window holds one row per distinct date of a country,
+    never the table's rows.
     """
-    ends = std_by_country.where(F.col("INV_PBL_RT_END").isNotNull()).groupBy(
-        "feed_country", F.col("INV_PBL_RT_END").alias("d")
-    ).agg(F.count(F.lit(1)).alias("n"))
     pts = points.select("feed_country", F.col("as_of").alias("d")).distinct()
     stacked = ends.select("feed_country", "d", F.lit(0).alias("kind"), "n").unionByName(
         pts.select("feed_country", "d", F.lit(1).alias("kind"), F.lit(0).cast("long").alias("n"))
@@ -53,10 +57,13 @@ def expired_counts_as_of(std_by_country: DataFrame, points: DataFrame) -> DataFr
     return run.where(F.col("kind") == 1).select("feed_country", F.col("d").alias("as_of"), F.col("cum").alias("expired"))
 
 
-def answer_requests(effective: DataFrame, std_by_country: DataFrame) -> DataFrame:
-    """Each request's verdict over the newest deliveries of its countries."""
+def answer_requests(effective: DataFrame, ends: DataFrame) -> DataFrame:
+    """Each request's verdict over the newest deliveries of its countries.
+
+    ``ends`` holds counts per (feed_country, d) from ``end_date_counts``.
+    """
     per_country = effective.select("request_id", "as_of", F.explode("countries").alias("feed_country"))
-    counts = expired_counts_as_of(std_by_country, per_country)
+    counts = expired_counts_as_of(ends, per_country)
     j = per_country.join(counts, ["feed_country", "as_of"], "left")
     totals = j.groupBy("request_id").agg(F.sum(F.coalesce("expired", F.lit(0))).alias("n"))
     out = effective.join(totals, "request_id", "left")

@@ -32,7 +32,8 @@ from tarifflow.plans.audit import expiry_audit as run_audit
 from tarifflow.plans.build import BuildResult, build_rate_tables as run_build, choose_latest
 from tarifflow.session import collect_bounded, new_run_folder, run_token, workspace
 from tarifflow.sources.landing import landing
-from tarifflow.sources.tables import export_csv, publish_layer, read_export_csv, register_table
+from tarifflow.sources.tables import export_csv, publish_layer, read_export_csv, read_layer, register_table
+from tarifflow.streaming import jobs as streaming
 
 # Audit date of the reports that take one and have no natural default.
 REPORT_AS_OF = config.CALENDAR_LAST
@@ -383,7 +384,7 @@ def audit_request_batch(spark: SparkSession, folder: str) -> DataFrame:
     land = landing(spark, folder)
     eff = requests_ops.effective_requests(land.requests)
     rows = incremental.newest_rows_by_country(land.manifest.where("listed"), land.lines, land.directory, None)
-    return requests_ops.answer_requests(eff, rows.select("feed_country", "INV_PBL_RT_END"))
+    return requests_ops.answer_requests(eff, requests_ops.end_date_counts(rows))
 
 
 # --- incremental tables ----------------------------------------------------------
@@ -542,3 +543,46 @@ def fuzzy_supplier_match(spark: SparkSession, folder: str) -> DataFrame:
     """The closest dictionary supplier for every unknown supplier text."""
     land, _, _, _, hist = _history_parts(spark, folder)
     return suppliers.fuzzy_supplier_match(hist, land.directory)
+
+
+# --- streams ---------------------------------------------------------------------------
+
+
+def _stream_of(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """A file stream over one table. The file source watches a path pattern,
+    so the table's file is named by a glob that matches only itself."""
+    path = f"{folder.rstrip('/')}/{table}.parquet"
+    schema = spark.read.parquet(path).schema
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(path[:-1] + "[t]")
+
+
+def stream_landing_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The standardized table kept current while the landing listing streams in."""
+    land = landing(spark, folder)
+    work = new_run_folder(spark, "streams", "landing_refresh")
+    std_root = streaming.stream_landing_refresh(
+        spark, _stream_of(spark, folder, "landing_objects"), land.lines, land.directory, work
+    )
+    return read_layer(spark, std_root)
+
+
+def stream_history_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivery history appended delivery by delivery as lines stream in."""
+    land = landing(spark, folder)
+    work = new_run_folder(spark, "streams", "history_ingest")
+    out = streaming.stream_history_ingest(
+        spark, _stream_of(spark, folder, "delivery_lines"), land.objects, land.directory, work
+    )
+    schema = _history(spark, folder).schema
+    return streaming.read_history_batches(spark, out, schema)
+
+
+def stream_audit_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit requests answered as they stream in, once per request."""
+    land = landing(spark, folder)
+    work = new_run_folder(spark, "streams", "audit_requests")
+    rows = incremental.newest_rows_by_country(land.manifest, land.lines, land.directory, None)
+    out = streaming.stream_audit_requests(
+        spark, _stream_of(spark, folder, "audit_requests"), rows.select("feed_country", "INV_PBL_RT_END"), work
+    )
+    return spark.read.parquet(out).select("request_id", "as_of", "status_code", "message", "expired_rows")
