@@ -171,3 +171,70 @@ def fuzzy_supplier_match(history: DataFrame, directory: DataFrame, max_entries:
         F.col("b.d").cast("int").alias("distance"),
         (F.col("b.d") == 0).alias("exact_form"),
     )
+
+
+def trigrams(form) -> "F.Column":
+    """Character trigrams of a padded comparison form."""
+    padded = F.concat(F.lit(" "), form, F.lit(" "))
+    return F.transform(F.sequence(F.lit(1), F.length(padded) - 2), lambda i: F.substring(padded, i, 3))
+
+
+def train_code_classifier(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Multinomial naive Bayes over character trigrams.
+
+    ``labelled`` has text, code and weight (rows behind that text). Returns
+    (gram_weights, code_terms): log(count+1) per (code, gram), and per code its
+    log prior and the log of its smoothing denominator. Both are aggregates
+    bounded by the number of codes times distinct trigrams.
+    """
+    formed = labelled.withColumn("form", match_form(F.col("text")))
+    grams = formed.select("code", "weight", F.explode(trigrams(F.col("form"))).alias("gram"))
+    per = grams.groupBy("code", "gram").agg(F.sum("weight").alias("c"))
+    vocab = per.select("gram").distinct().count()
+    totals = per.groupBy("code").agg(F.sum("c").alias("t"))
+    priors = labelled.groupBy("code").agg(F.sum("weight").alias("w"))
+    all_w = labelled.agg(F.sum("weight")).collect()[0][0] or 1
+    code_terms = totals.join(priors, "code").select(
+        "code",
+        F.log(F.col("w") / F.lit(float(all_w))).alias("log_prior"),
+        F.log(F.col("t") + F.lit(float(vocab))).alias("log_denominator"),
+    )
+    return per.select("code", "gram", F.log(F.col("c") + 1).alias("lw")), code_terms
+
+
+def classify_codes(texts: DataFrame, gram_weights: DataFrame, code_terms: DataFrame) -> DataFrame:
+    """The most probable code for each text (column text) among codes sharing a trigram.
+
+    score = log prior + sum over the text's trigrams of log((count+1)/(total+V)).
+    """
+    formed = texts.withColumn("form", match_form(F.col("text")))
+    g = formed.select("text", F.explode(trigrams(F.col("form"))).alias("gram"))
+    n = g.groupBy("text").agg(F.count(F.lit(1)).alias("n"))
+    hits = g.join(gram_weights, "gram").groupBy("text", "code").agg(F.sum("lw").alias("s"))
+    scored = hits.join(n, "text").join(code_terms, "code").select(
+        "text", "code", (F.col("log_prior") + F.col("s") - F.col("n") * F.col("log_denominator")).alias("score")
+    )
+    best = scored.groupBy("text").agg(F.max(F.struct("score", "code")).alias("b"))
+    return best.select("text", F.col("b.code").alias("code"), F.col("b.score").alias("score"))
+
+
+def supplier_code_classifier(history: DataFrame, directory: DataFrame) -> DataFrame:
+    """Codes predicted for supplier texts that match no dictionary entry.
+
+    Trained on the texts that do match (weighted by their rows) plus the
+    dictionary names themselves.
+    """
+    known = history.where(F.col("SPLY_NM") != config.UNKNOWN_SUPPLIER).groupBy(
+        F.col("SPLY_NM_FULL").alias("text"), F.col("SPLY_NM").alias("code")
+    ).agg(F.count(F.lit(1)).alias("weight"))
+    labelled = known.unionByName(
+        directory.select(F.col("full_name").alias("text"), "code", F.lit(1).cast("long").alias("weight"))
+    )
+    weights, terms = train_code_classifier(labelled)
+    unknown = history.where(
+        (F.col("SPLY_NM") == config.UNKNOWN_SUPPLIER) & F.col("SPLY_NM_FULL").isNotNull()
+    ).select(F.col("SPLY_NM_FULL").alias("text")).distinct()
+    pred = classify_codes(unknown, weights, terms)
+    return unknown.join(pred, "text", "left").select(
+        F.col("text").alias("SPLY_NM_FULL"), F.col("code").alias("predicted_code"), "score"
+    )

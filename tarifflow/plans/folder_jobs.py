@@ -256,6 +256,13 @@ def _history(spark: SparkSession, folder: str) -> DataFrame:
     return _history_parts(spark, folder)[-1]
 
 
+def _stored_history(spark: SparkSession, folder: str):
+    """The history written once and read back, for jobs that pass over it repeatedly."""
+    land, deliveries, headers, records, hist = _history_parts(spark, folder)
+    path = publish_layer(spark, hist, workspace(spark, "tables", "history"))
+    return land, spark.read.parquet(path)
+
+
 def standardize_all_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Standardize every CSV delivery ever received into the history table."""
     hist = _history(spark, folder)
@@ -535,7 +542,7 @@ def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 def supplier_name_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Supplier spellings grouped into connected components with their code."""
-    land, _, _, _, hist = _history_parts(spark, folder)
+    land, hist = _stored_history(spark, folder)
     return suppliers.supplier_name_clusters(hist, land.directory)
 
 
@@ -586,3 +593,9 @@ def stream_audit_requests(spark: SparkSession, folder: str) -> DataFrame:
         spark, _stream_of(spark, folder, "audit_requests"), rows.select("feed_country", "INV_PBL_RT_END"), work
     )
     return spark.read.parquet(out).select("request_id", "as_of", "status_code", "message", "expired_rows")
+
+
+def supplier_code_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Supplier codes predicted for unmatched supplier texts, learned from matched ones."""
+    land, hist = _stored_history(spark, folder)
+    return suppliers.supplier_code_classifier(hist, land.directory)
