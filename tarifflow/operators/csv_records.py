@@ -68,8 +68,15 @@ def csv_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
         .select("object_key", "block", "in_parity", "start_offset")
     )
 
+    # Joined on one combined key so both sides are shuffled afresh in the
+    # same stage; reusing the window's partitioning of the lines side can
+    # leave the two sides with different partition counts after AQE
+    # coalescing.
+    bkey = F.concat_ws("\u0000", F.col("object_key"), F.col("block").cast("string"))
     l = (
-        l.join(blocks, ["object_key", "block"])
+        l.withColumn("bkey", bkey)
+        .join(blocks.select(bkey.alias("bkey"), "in_parity", "start_offset"), "bkey")
+        .drop("bkey")
         .withColumn("open_before", (F.col("in_parity") + F.col("p_local")) % 2)
         .withColumn(
             "record_seq",

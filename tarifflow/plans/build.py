@@ -55,9 +55,9 @@ def choose_latest(
     for s in skipped:
         log.warning("skipped delivery with unreadable name date: %s", s["object_key"])
     keys = [r["object_key"] for r in rows]
-    spark = manifest.sparkSession
-    key_df = spark.createDataFrame([(k,) for k in keys], "object_key string")
-    headers_df, records = parse_objects(lines, key_df)
+    # A handful of keys: an IN filter reaches the Parquet scan directly.
+    headers_df, data = split_headers(csv_records(lines.where(F.col("object_key").isin(keys))))
+    records = with_header(data, headers_df)
     hdr = {r["object_key"]: list(r["names"]) for r in headers_df.collect()}
     headers = [(k, hdr.get(k, [])) for k in keys]
     return Deliveries(rows, headers, records, [s["object_key"] for s in skipped])
