@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from tarifflow import config
 from tarifflow.functions.paths import manifest_columns
-from tarifflow.operators.csv_records import csv_records, lines_of, split_headers, with_header
+from tarifflow.operators.csv_records import csv_records, split_headers, with_header
 from tarifflow.operators.history import HISTORY_COLUMNS, standardize_history
 from tarifflow.operators.manifest import csv_candidates, latest_snapshots
 from tarifflow.operators.requests import answer_requests, end_date_counts
 from tarifflow.plans.build import build_rate_tables
-from tarifflow.session import list_children
+from tarifflow.session import collect_bounded, list_children
 
 
 def _batches(spark: SparkSession, root: str) -> list[str]:
@@ -121,11 +121,15 @@ def stream_history_ingest(
             .where(F.col("bytes") >= F.col("size_bytes"))
             .join(done, "object_key", "left_anti")
         )
-        staged = _read_batches(spark, staged_root, line_schema)
-        headers, data = split_headers(csv_records(lines_of(staged, complete)))
-        rows = standardize_history(complete, with_header(data, headers), directory)
+        keys = [r["object_key"] for r in collect_bounded(complete.select("object_key"), 1_000_000, "completed deliveries")]
+        done_now = deliveries.where(F.col("object_key").isin(keys))
+        staged = _read_batches(spark, staged_root, line_schema).where(F.col("object_key").isin(keys))
+        headers, data = split_headers(csv_records(staged))
+        rows = standardize_history(done_now, with_header(data, headers), directory)
         rows.write.mode("overwrite").parquet(f"{out_root}/batch={batch_id}")
-        complete.select("object_key").write.mode("overwrite").parquet(f"{done_root}/batch={batch_id}")
+        spark.createDataFrame([(k,) for k in keys], "object_key string").write.mode("overwrite").parquet(
+            f"{done_root}/batch={batch_id}"
+        )
 
     _run(lines_stream.writeStream.foreachBatch(apply), f"{work}/checkpoint")
     return out_root
