@@ -46,7 +46,7 @@ def pack(docs: DataFrame, id_col: str, text_col: str, block_bytes: int) -> tuple
     """Deal whole rows into blocks of about ``block_bytes`` of text by ranges of the id.
 
     Returns rows (block, rows), the second being Arrow data of whole input rows, and the number of
-    blocks. Quantiles of the ids set the ranges; their error only makes blocks a little uneven.
+    buckets for keys: one for several blocks, so that each block sends a few large parcels. Quantiles of the ids set the ranges; their error only makes blocks a little uneven.
     """
     grid = [i / _QUANTILES for i in range(1, _QUANTILES)]
     total, cuts = docs.agg(
@@ -73,7 +73,7 @@ def pack(docs: DataFrame, id_col: str, text_col: str, block_bytes: int) -> tuple
                 blobs.append(sink.getvalue().to_pybytes())
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(blobs, pa.binary())], ["block", "rows"])
 
-    return docs.mapInArrow(deal, "block int, rows binary").repartition("block"), ranges.blocks
+    return docs.mapInArrow(deal, "block int, rows binary").repartition("block"), max(min(ranges.blocks, 32), -(-ranges.blocks // 8))
 
 
 class Block:
