@@ -10,7 +10,7 @@ from tarifflow.llm.byte_dedup import remove_earlier_bytes
 from tarifflow.llm.language_id import identify_language, train_language_model
 from tarifflow.llm.mixing import mix_sources
 from tarifflow.llm.neighbours import nearest_neighbours
-from tarifflow.llm.pieces import decode_pieces, encode_pieces, load_pieces
+from tarifflow.llm.pieces import encode_and_check, load_pieces
 from tarifflow.llm.simhash import near_duplicates
 from tarifflow.llm.toxicity import ToxicityModel, toxicity, train_toxicity
 from tarifflow.llm.word_dedup import remove_repeated_words
@@ -84,7 +84,5 @@ def without_repeated_words(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of every document, and whether they decode to exactly its text."""
-    model = load_pieces()
-    docs = _table(spark, folder, "documents").select("doc_id", "text", encode_pieces(F.col("text"), model).alias("piece_ids"))
-    back = decode_pieces(F.col("piece_ids"), model) == F.coalesce("text", F.lit(""))
-    return docs.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", back.alias("restored"))
+    docs = _table(spark, folder, "documents").select("doc_id", encode_and_check(F.col("text"), load_pieces()).alias("found"))
+    return docs.select("doc_id", F.size("found.piece_ids").alias("n_pieces"), "found.piece_ids", "found.restored")

@@ -268,3 +268,20 @@ def decode_pieces(ids: Column, model: PieceModel) -> Column:
         return rows.map(lambda ids: model.decode(np.asarray(ids, np.int64)))
 
     return decode(ids)
+
+
+def encode_and_check(text: Column, model: PieceModel) -> Column:
+    """Struct of the piece ids of a text and of whether they decode to exactly that text.
+
+    A text that holds the mark for spaces itself (U+2581) doesn't come back, as it decodes to a space.
+    """
+
+    @F.pandas_udf("piece_ids array<int>, restored boolean")
+    def encode(texts):
+        import pandas as pd
+
+        group = texts.str.len().cumsum() // (1 << 22)
+        ids = [x for _, part in texts.groupby(group.to_numpy(), sort=False) for x in model.encode(part.tolist())]
+        return pd.DataFrame({"piece_ids": ids, "restored": [model.decode(x) == t for x, t in zip(ids, texts, strict=True)]})
+
+    return encode(F.coalesce(text, F.lit("")))

@@ -39,10 +39,17 @@ def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, int]:
 
     Copies of a document repeat the surroundings too, so they don't make a string look frequent.
     """
-    units = BYTE_CODES[np.frombuffer(b"".join(texts), np.uint8)]
-    around = gram_hashes(units, 3 * GRAM)
-    _, one = np.unique(around, return_index=True)
-    keys, counts = np.unique(gram_hashes(units, GRAM)[GRAM : GRAM + len(around)][one], return_counts=True)
+    around, grams, group = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], b""
+    for i, text in enumerate(texts):
+        group += text
+        if len(group) > 1 << 20 or i == len(texts) - 1:  # in pieces, for the driver's memory
+            units = BYTE_CODES[np.frombuffer(group, np.uint8)]
+            places, one = np.unique(gram_hashes(units, 3 * GRAM), return_index=True)
+            around.append(places)
+            grams.append(gram_hashes(units, GRAM)[one + GRAM])
+            group = b""
+    _, one = np.unique(np.concatenate(around), return_index=True)
+    keys, counts = np.unique(np.concatenate(grams)[one], return_counts=True)
     return keys, counts, max(1, len(one))
 
 
