@@ -123,6 +123,3 @@ TARIFF_VALUE: tuple[str, ...] = (
     "INV_PBL_RT_START",
     "INV_PBL_RT_END",
 )
-
-# Largest dictionary (rows) that may be shipped whole to every task.
-BROADCAST_ROW_LIMIT = 200_000

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarifflow import config
-from tarifflow.session import bounded_broadcast
 
 
 def country_code(name: Column, codes: Mapping[str, str] | None = None) -> Column:
@@ -39,16 +38,14 @@ def with_supplier_code(
     exactly, or 'Unknown'. Never NULL.
 
     The directory is unique on full_name, so the left join keeps every row
-    once. It is broadcast after a size check; a larger one is shuffled.
+    once. Spark broadcasts it if its size allows.
     """
-    lookup = bounded_broadcast(
-        directory.select(F.col("full_name").alias("__sn_name"), F.col("code").alias("__sn_code"))
-    )
+    lookup = directory.select(F.col("full_name").alias("__sn_name"), F.col("code").alias("__sn_code"))
     cols = df.columns
     if name_col not in cols:
         return df.withColumn(out_col, F.lit(config.UNKNOWN_SUPPLIER))
     joined = df.join(lookup, df[name_col] == lookup["__sn_name"], "left")
     return joined.select(
-        *[df[c] for c in cols],
+        *[F.col("`" + c.replace("`", "``") + "`") for c in cols],
         F.coalesce(F.col("__sn_code"), F.lit(config.UNKNOWN_SUPPLIER)).alias(out_col),
     )

@@ -19,8 +19,8 @@ def parse_us_date(text: Column) -> Column:
     return F.when(token != "", F.try_to_date(token, "M/d/yyyy"))
 
 
-_ISO = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})(?:[ T]([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2}))?$"
-_US = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(?: ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2}))?$"
+_ISO = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})(?:[ T]([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2}))?\z"
+_US = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(?: ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2}))?\z"
 
 
 def _checked_date(y: Column, m: Column, d: Column, hh: Column, mi: Column, ss: Column) -> Column:

@@ -222,12 +222,11 @@ def consumption_bands(history: DataFrame) -> DataFrame:
 
 def supplier_country_mismatch(history: DataFrame, directory: DataFrame) -> DataFrame:
     """Rows whose supplier code belongs to other countries than the row's."""
-    from tarifflow.session import bounded_broadcast
 
     per_code = directory.groupBy("code").agg(
         F.collect_set("country_code").alias("countries"), F.min("country_code").alias("supplier_country")
     )
-    lookup = bounded_broadcast(per_code)
+    lookup = per_code
     rows = history.where((F.col("SPLY_NM") != config.UNKNOWN_SUPPLIER) & F.col("CTRY_CD").isNotNull())
     j = rows.join(lookup, rows["SPLY_NM"] == lookup["code"])
     return j.where(~F.array_contains("countries", F.col("CTRY_CD"))).select(

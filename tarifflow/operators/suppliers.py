@@ -91,7 +91,7 @@ def name_form(text) -> "F.Column":
     return F.regexp_replace(F.upper(nfc(text)), r"[\s.,]+", "")
 
 
-def supplier_name_clusters(history: DataFrame, directory: DataFrame, max_rounds: int = 50) -> DataFrame:
+def supplier_name_clusters(history: DataFrame, directory: DataFrame) -> DataFrame:
     """Connected components of supplier spellings.
 
     Names link when their forms are equal or when both are directory names of
@@ -107,7 +107,7 @@ def supplier_name_clusters(history: DataFrame, directory: DataFrame, max_rounds:
     nodes = names.join(dir_codes, "name", "left").withColumn("form", name_form(F.col("name")))
     checkpoint_root(history.sparkSession)
     label = nodes.select("name", "form", "code", F.col("name").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         by_form = label.groupBy("form").agg(F.min("label").alias("lf"))
         by_code = label.where(F.col("code").isNotNull()).groupBy("code").agg(F.min("label").alias("lc"))
         nxt = (
@@ -131,8 +131,8 @@ def supplier_name_clusters(history: DataFrame, directory: DataFrame, max_rounds:
 
 
 def match_form(text) -> "F.Column":
-    """Comparison form for matching: NFC, upper case, trimmed, single spaces."""
-    return F.regexp_replace(F.trim(F.upper(nfc(text))), r"\s+", " ")
+    """Comparison form for matching: NFC, upper case, single spaces, trimmed."""
+    return F.trim(F.regexp_replace(F.upper(nfc(text)), r"\s+", " "))
 
 
 def fuzzy_supplier_match(history: DataFrame, directory: DataFrame, max_entries: int = 10_000) -> DataFrame:

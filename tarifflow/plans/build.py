@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +13,14 @@ from tarifflow import config
 from tarifflow.operators.csv_records import csv_records, lines_of, split_headers, with_header
 from tarifflow.operators.manifest import latest_snapshots, require_countries, skipped_csv_names
 from tarifflow.operators.standardize import standardize_rows, union_by_name
-from tarifflow.session import collect_bounded, refuse_overlap
+from tarifflow.session import refuse_overlap
 from tarifflow.sources.tables import publish_layer
 
 log = logging.getLogger(__name__)
 
+#: names of skipped deliveries written to the log; ``Deliveries.skipped`` has all of them
+LOGGED_NAMES = 20
+
 
 @dataclass
 class Deliveries:
@@ -26,7 +29,8 @@ class Deliveries:
     chosen: list  # rows of feed_country, object_key, snapshot_date in country order
     headers: list  # (object_key, header names) in country order
     records: DataFrame  # object_key, record_no, values, low_names, fields
-    skipped: list = field(default_factory=list)
+    #: deliveries whose name has no readable date (object_key)
+    skipped: DataFrame | None = None
 
 
 def parse_objects(lines: DataFrame, objects: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -46,13 +50,13 @@ def choose_latest(
     Only metadata reaches the driver: one key and one header per country.
     """
     chosen = latest_snapshots(manifest, countries)
-    rows = collect_bounded(chosen, 10_000, "newest deliveries")
+    rows = chosen.collect()
     if not allow_missing:
         require_countries(rows, countries, "CSV delivery")
     order = {c: i for i, c in enumerate(countries)}
     rows = sorted(rows, key=lambda r: order[r["feed_country"]])
-    skipped = collect_bounded(skipped_csv_names(manifest, countries), 100_000, "skipped names")
-    for s in skipped:
+    skipped = skipped_csv_names(manifest, countries)
+    for s in skipped.limit(LOGGED_NAMES).collect():
         log.warning("skipped delivery with unreadable name date: %s", s["object_key"])
     keys = [r["object_key"] for r in rows]
     # A handful of keys: an IN filter reaches the Parquet scan directly.
@@ -60,7 +64,7 @@ def choose_latest(
     records = with_header(data, headers_df)
     hdr = {r["object_key"]: list(r["names"]) for r in headers_df.collect()}
     headers = [(k, hdr.get(k, [])) for k in keys]
-    return Deliveries(rows, headers, records, [s["object_key"] for s in skipped])
+    return Deliveries(rows, headers, records, skipped)
 
 
 @dataclass

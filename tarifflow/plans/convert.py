@@ -12,7 +12,7 @@ from tarifflow import config
 from tarifflow.functions.paths import sibling_csv_path
 from tarifflow.operators.manifest import latest_workbooks, require_countries
 from tarifflow.operators.workbooks import csv_lines, decode_workbook_rows, normalize_workbook_dates
-from tarifflow.session import collect_bounded, run_token
+from tarifflow.session import run_token
 
 
 @dataclass
@@ -32,7 +32,7 @@ def converted_lines(
 ) -> Conversion:
     """The CSV lines and report of converting each country's newest workbook."""
     chosen = latest_workbooks(manifest, countries)
-    rows = collect_bounded(chosen, 10_000, "newest workbooks")
+    rows = chosen.collect()
     if not allow_missing:
         require_countries(rows, countries, "workbook")
     spark = manifest.sparkSession
@@ -69,7 +69,7 @@ def write_conversions(spark: SparkSession, conv: Conversion, landing_root: str)
     lines = spark.read.parquet(f"{folder}/_lines")
     conv.report.write.mode("errorifexists").parquet(f"{folder}/_report")
     report = spark.read.parquet(f"{folder}/_report")
-    targets = [r["target_key"] for r in collect_bounded(report.select("target_key"), 10_000, "targets")]
+    targets = [r["target_key"] for r in report.select("target_key").collect()]
     for key in targets:
         (
             lines.where(F.col("target_key") == key)

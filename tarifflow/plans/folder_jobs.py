@@ -30,7 +30,7 @@ from tarifflow.operators.standardize import standardize_rows as standardize_raw
 from tarifflow.operators.standardize import union_by_name as union_records
 from tarifflow.plans.audit import expiry_audit as run_audit
 from tarifflow.plans.build import BuildResult, build_rate_tables as run_build, choose_latest
-from tarifflow.session import collect_bounded, new_run_folder, run_token, workspace
+from tarifflow.session import new_run_folder, run_token, workspace
 from tarifflow.sources.landing import landing
 from tarifflow.sources.tables import export_csv, publish_layer, read_export_csv, read_layer, register_table
 from tarifflow.streaming import jobs as streaming
@@ -64,7 +64,7 @@ def latest_snapshot_per_country(spark: SparkSession, folder: str) -> DataFrame:
     """Each default country's newest CSV delivery by the date in its file name."""
     land = landing(spark, folder)
     chosen = latest_snapshots(land.manifest, config.LOAD_COUNTRIES)
-    require_countries(collect_bounded(chosen, 10_000, "newest deliveries"), config.LOAD_COUNTRIES, "CSV delivery")
+    require_countries(chosen.collect(), config.LOAD_COUNTRIES, "CSV delivery")
     return chosen
 
 

@@ -1,4 +1,4 @@
-"""Session-level helpers: working folders, size-checked broadcasts, file system calls.
+"""Session-level helpers: working folders, file system calls.
 
 Jobs never change session settings that other work shares. Output that must
 outlive a task goes to the shared folder named by ``spark.checkpoint.dir``.
@@ -6,29 +6,27 @@ outlive a task goes to the shared folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tarifflow import config
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder of the session.
 
-    The cluster names it in ``spark.checkpoint.dir``. Only when the setting is
-    absent (a laptop or a test) is a private folder created and registered.
+    The cluster names it in ``spark.checkpoint.dir``. Without the setting a
+    local session gets a private folder; a cluster has no folder that all its
+    machines share, so the call fails there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         root = tempfile.mkdtemp(prefix="tarifflow-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -88,30 +86,9 @@ def refuse_overlap(spark: SparkSession, outputs: list[str], inputs: list[str]) -
                 raise ValueError(f"output path {out} overlaps input path {i}")
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = config.BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a lookup table for broadcast only after checking its row count.
-
-    Beyond ``max_rows`` the table is returned unmarked, so the planner falls
-    back to a shuffled join (and AQE may still broadcast it at run time).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
     """Collect a small metadata result, refusing results above ``max_rows``."""
     rows = df.limit(max_rows + 1).collect()
     if len(rows) > max_rows:
         raise ValueError(f"{what}: more than {max_rows} rows; refusing to collect")
     return rows
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for Python-side file access in tests."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def ensure_local_dir(path: str) -> None:
-    p = local_path(path)
-    if "://" not in p:
-        os.makedirs(p, exist_ok=True)

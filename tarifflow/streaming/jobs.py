@@ -19,15 +19,16 @@ from tarifflow.operators.history import HISTORY_COLUMNS, standardize_history
 from tarifflow.operators.manifest import csv_candidates, latest_snapshots
 from tarifflow.operators.requests import answer_requests, end_date_counts
 from tarifflow.plans.build import build_rate_tables
-from tarifflow.session import collect_bounded, list_children
+from tarifflow.session import list_children
 
 
 def _batches(spark: SparkSession, root: str) -> list[str]:
     return [f"{root}/{n}" for n in list_children(spark, root) if n.startswith("batch=")]
 
 
-def _read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
-    paths = _batches(spark, root)
+def _read_batches(spark: SparkSession, root: str, schema, before: int | None = None) -> DataFrame:
+    """Rows of all batches, or of those before one, which may be running again after a stop."""
+    paths = [p for p in _batches(spark, root) if before is None or int(p.rpartition("=")[2]) < before]
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
@@ -115,21 +116,20 @@ def stream_history_ingest(
         seen = _read_batches(spark, bytes_root, "object_key string, bytes long").groupBy("object_key").agg(
             F.sum("bytes").alias("bytes")
         )
-        done = _read_batches(spark, done_root, "object_key string")
+        done = _read_batches(spark, done_root, "object_key string", before=batch_id)
         complete = (
             deliveries.join(seen, "object_key")
             .where(F.col("bytes") >= F.col("size_bytes"))
             .join(done, "object_key", "left_anti")
         )
-        keys = [r["object_key"] for r in collect_bounded(complete.select("object_key"), 1_000_000, "completed deliveries")]
-        done_now = deliveries.where(F.col("object_key").isin(keys))
-        staged = _read_batches(spark, staged_root, line_schema).where(F.col("object_key").isin(keys))
+        complete.select("object_key").write.mode("overwrite").parquet(f"{work}/complete/batch={batch_id}")
+        keys = spark.read.schema("object_key string").parquet(f"{work}/complete/batch={batch_id}")
+        done_now = deliveries.join(keys, "object_key", "left_semi")
+        staged = _read_batches(spark, staged_root, line_schema).join(keys, "object_key", "left_semi")
         headers, data = split_headers(csv_records(staged))
         rows = standardize_history(done_now, with_header(data, headers), directory)
         rows.write.mode("overwrite").parquet(f"{out_root}/batch={batch_id}")
-        spark.createDataFrame([(k,) for k in keys], "object_key string").write.mode("overwrite").parquet(
-            f"{done_root}/batch={batch_id}"
-        )
+        keys.write.mode("overwrite").parquet(f"{done_root}/batch={batch_id}")
 
     _run(lines_stream.writeStream.foreachBatch(apply), f"{work}/checkpoint")
     return out_root
@@ -148,13 +148,11 @@ def stream_audit_requests(
     std_by_country: DataFrame,
     work: str,
     default_countries: Sequence[str] = config.LOAD_COUNTRIES,
-    late_tolerance: str = "1 day",
 ) -> str:
     """Answer requests as they stream in, once per request_id.
 
-    Retried copies are identical, so they share requested_at: deduplication
-    within a watermark drops them with bounded state. Answers are appended
-    per batch. ``std_by_country`` (feed_country, INV_PBL_RT_END) is read once
+    Requests may arrive in any order and however late: each batch leaves out
+    those that earlier batches have answered. Answers are appended per batch. ``std_by_country`` (feed_country, INV_PBL_RT_END) is read once
     and reduced to counts per country and end date before the stream starts.
     """
     out_root = f"{work}/answers"
@@ -162,11 +160,10 @@ def stream_audit_requests(
     end_date_counts(std_by_country).write.mode("overwrite").parquet(counts_path)
     counts = spark.read.parquet(counts_path)
     defaults = F.array(*[F.lit(c) for c in default_countries])
-    timed = requests_stream.withColumn("event_time", F.col("requested_at").cast("timestamp"))
-    deduped = timed.withWatermark("event_time", late_tolerance).dropDuplicatesWithinWatermark(["request_id"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        eff = batch.select(
+        answered = _read_batches(spark, out_root, "request_id long", before=batch_id)
+        eff = batch.dropDuplicates(["request_id"]).join(answered, "request_id", "left_anti").select(
             "request_id",
             F.coalesce(F.col("as_of"), F.to_date("requested_at")).alias("as_of"),
             "label",
@@ -174,5 +171,5 @@ def stream_audit_requests(
         )
         answer_requests(eff, counts).write.mode("overwrite").parquet(f"{out_root}/batch={batch_id}")
 
-    _run(deduped.writeStream.foreachBatch(apply), f"{work}/checkpoint")
+    _run(requests_stream.writeStream.foreachBatch(apply), f"{work}/checkpoint")
     return out_root

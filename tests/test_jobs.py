@@ -82,7 +82,7 @@ def test_build_aligns_by_name(built):
     assert rows["EMPRESA ELECTRICA DE GUATEMALA SA"]["fin_tarifa"] == "12/31/2023"
     assert rows["ENEE"]["precio_potencia"] is None
     assert rows["CAESS S A DE C V"]["nota"] == "nota, con coma"
-    assert [d for d in built.deliveries.skipped] == ["sftp/public_rates_sv/up-f/public_rate_sv_20231341.csv"]
+    assert [d.object_key for d in built.deliveries.skipped.collect()] == ["sftp/public_rates_sv/up-f/public_rate_sv_20231341.csv"]
 
 
 def test_standardized_values(built):
