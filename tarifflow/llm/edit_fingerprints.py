@@ -108,7 +108,8 @@ def edit_links(prints: DataFrame, id_col: str = "doc_id", print_col: str = "fing
     """Links (a, b, likeness) from documents to the first document that shares a band and is at least so alike.
 
     Bands are the samples taken in steps of ``bands``. Every distinct fingerprint is compared with the
-    smallest id of each of its bands only, so a large group of copies gives one link for each copy.
+    smallest id of each of its bands only, and documents with the same fingerprint link to the first
+    of them, so a large group of copies gives one link for each copy.
     """
     chars = [[2 * i + 1 for i in range(band, SAMPLES, bands)] for band in range(bands)]
     values = [F.concat(*[F.substring("print", c, 2) for c in places]) for places in chars]
@@ -117,4 +118,6 @@ def edit_links(prints: DataFrame, id_col: str = "doc_id", print_col: str = "fing
     first = banded.groupBy("band", "value").agg(F.min_by(F.struct("b", "print"), "b").alias("first"))
     pairs = banded.join(first, ["band", "value"]).where(F.col("first.b") < F.col("b"))
     pairs = pairs.select(F.col("first.b").alias("a"), "b", F.col("first.print").alias("other"), "print").distinct()
-    return pairs.select("a", "b", likeness(F.col("other"), F.col("print")).alias("likeness")).where(F.col("likeness") >= least)
+    near = pairs.select("a", "b", likeness(F.col("other"), F.col("print")).alias("likeness")).where(F.col("likeness") >= least)
+    same = prints.select(F.col(id_col).alias("id"), F.col(print_col).alias("print")).join(rows, "print").where("id != b")
+    return near.union(same.select("b", "id", F.lit(1.0)))
