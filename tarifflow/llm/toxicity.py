@@ -34,29 +34,40 @@ def _windows(data: bytes) -> np.ndarray:
     return np.stack([cuts[:-1], np.diff(cuts) + 1], axis=1).astype(np.uint64)
 
 
-def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, int]:
+def _grams(texts: list[bytes], turns: int = 4) -> tuple[np.ndarray, np.ndarray, int]:
     """Byte strings with the number of different surroundings each occurs in.
 
     Copies of a document repeat the surroundings too, so they don't make a string look frequent.
+    Surroundings are counted in ``turns``, by their hash, since training shares the driver's memory.
     """
-    around, grams, group = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], b""
-    for i, text in enumerate(texts):
-        group += text
-        if len(group) > 1 << 20 or i == len(texts) - 1:  # in pieces, for the driver's memory
+    groups: list[bytes] = []
+    for text in texts:
+        if groups and len(groups[-1]) < 1 << 20:
+            groups[-1] += text
+        else:
+            groups.append(text)
+    keys, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for turn in range(turns):
+        around, grams = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
+        for group in groups:
             units = BYTE_CODES[np.frombuffer(group, np.uint8)]
-            places, one = np.unique(gram_hashes(units, 3 * GRAM), return_index=True)
-            around.append(places)
-            grams.append(gram_hashes(units, GRAM)[one + GRAM])
-            group = b""
-    _, one = np.unique(np.concatenate(around), return_index=True)
-    keys, counts = np.unique(np.concatenate(grams)[one], return_counts=True)
-    return keys, counts, max(1, len(one))
-
-
-def _typical(own: list[bytes], other: list[bytes], size: int) -> bytes:
+            places = gram_hashes(units, 3 * GRAM)
+            mine = np.flatnonzero((places >> np.uint64(20)) % np.uint64(turns) == turn)
+            around.append(places[mine])
+            grams.append(gram_hashes(units, GRAM)[mine + GRAM])
+        _, one = np.unique(np.concatenate(around), return_index=True)
+        found = np.unique(np.concatenate(grams)[one], return_counts=True)
+        keys.append(found[0])
+        counts.append(found[1])
+    every, at = np.unique(np.concatenate(keys), return_inverse=True)
+    total = np.bincount(at, np.concatenate(counts), len(every)).astype(np.int64)
+    return every, total, max(1, int(total.sum()))
+
+
+def _typical(own: list[bytes], grams_own: tuple, grams_other: tuple, size: int) -> bytes:
     """Strings that texts of one class hold far more often than those of the other, most frequent last."""
-    keys, counts, total = _grams(own)
-    keys2, counts2, total2 = _grams(other)
+    keys, counts, total = grams_own
+    keys2, counts2, total2 = grams_other
     at = np.minimum(np.searchsorted(keys2, keys), max(0, len(keys2) - 1))
     there = np.where(keys2[at] == keys, counts2[at], 0) if len(keys2) else np.zeros(len(keys))
     expected = (there + 0.5) * total / total2
@@ -133,8 +144,13 @@ def train_toxicity(labelled: list[tuple[str, int]]) -> ToxicityModel:
         base = zstandard.train_dictionary(16_000, pieces[:: max(1, len(pieces) // 100_000)], k=32, d=6).as_bytes()[-4000:]
     except zstandard.ZstdError:  # too little text to train on
         base = b"".join(pieces)[-4000:]
+    said, said_toxic = _grams(ordinary), _grams(toxic)
     model = ToxicityModel(
-        _typical(ordinary, toxic, 800) + base, _typical(toxic, ordinary, 800) + base, np.zeros(width), np.ones(width), np.zeros(width + 1)
+        _typical(ordinary, said, said_toxic, 800) + base,
+        _typical(toxic, said_toxic, said, 800) + base,
+        np.zeros(width),
+        np.ones(width),
+        np.zeros(width + 1),
     )
     x = np.array([model.features(t) for t, _ in labelled], float)
     y = np.array([label for _, label in labelled], float)
