@@ -183,12 +183,6 @@ def parse_delivery_csv(lines: DataFrame, block_lines: int = BLOCK_LINES) -> Data
     return with_header(data, headers).select("object_key", "record_no", "fields")
 
 
-def header_table(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
-    """One row per object: its header names and whether it began with a BOM."""
-    headers, _ = split_headers(csv_records(lines, block_lines))
-    return headers
-
-
 def lines_of(lines: DataFrame, objects: DataFrame) -> DataFrame:
     """The lines of the objects listed in ``objects`` (column object_key).
 

@@ -103,7 +103,7 @@ def register_rate_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def expired_tariffs(spark: SparkSession, folder: str) -> DataFrame:
     """Standardized tariffs whose end date has arrived by the report date."""
-    return audit_ops.expired(_build(spark, folder).standardized, REPORT_AS_OF)
+    return audit_ops.expired(standardize_rows(spark, folder), REPORT_AS_OF)
 
 
 def expiry_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,39 +141,37 @@ def export_expired_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, NULLs and distinct values of each standardized column."""
-    return reports.column_profile(_build(spark, folder).standardized)
+    return reports.column_profile(standardize_rows(spark, folder))
 
 
 def expiry_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """Standardized tariffs per country and month of their end date."""
-    return reports.expiry_calendar(_build(spark, folder).standardized)
+    return reports.expiry_calendar(standardize_rows(spark, folder))
 
 
 def active_tariffs_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Standardized tariffs in force on the report date."""
-    return reports.active_as_of(_build(spark, folder).standardized, REPORT_AS_OF)
+    return reports.active_as_of(standardize_rows(spark, folder), REPORT_AS_OF)
 
 
 def expired_by_supplier(spark: SparkSession, folder: str) -> DataFrame:
     """Expired, undated and total tariffs per country and supplier code."""
-    return reports.expired_by_supplier(_build(spark, folder).standardized, REPORT_AS_OF)
+    return reports.expired_by_supplier(standardize_rows(spark, folder), REPORT_AS_OF)
 
 
 def verdict_history(spark: SparkSession, folder: str) -> DataFrame:
     """The audit verdict for each day of the default calendar."""
-    return reports.verdict_history(
-        _build(spark, folder).standardized, config.CALENDAR_FIRST, config.CALENDAR_LAST
-    )
+    return reports.verdict_history(standardize_rows(spark, folder), config.CALENDAR_FIRST, config.CALENDAR_LAST)
 
 
 def overlap_depth(spark: SparkSession, folder: str) -> DataFrame:
     """Tariff keys whose validity intervals overlap, by the deepest overlap."""
-    return reports.overlap_depth(_build(spark, folder).standardized)
+    return reports.overlap_depth(standardize_rows(spark, folder))
 
 
 def price_stats_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Energy price statistics per country, category and charge type."""
-    return reports.price_stats(_build(spark, folder).standardized)
+    return reports.price_stats(standardize_rows(spark, folder))
 
 
 # --- listing reports ---------------------------------------------------------

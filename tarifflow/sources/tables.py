@@ -11,21 +11,12 @@ storage; this library never deletes them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tarifflow.session import list_children, path_exists, run_token
 
 VERSION_PREFIX = "v="
 
 
-def write_layer(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the Parquet folder at ``path`` with ``df``."""
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-
-
 def committed_versions(spark: SparkSession, root: str) -> list[str]:
     """Committed version folders of a layer, oldest first."""
     out = []
@@ -113,19 +104,3 @@ def read_export_csv(spark: SparkSession, folder: str, schema) -> DataFrame:
         .schema(schema)
         .csv(folder)
     )
-
-
-def write_text_lines(lines: DataFrame, folder: str) -> None:
-    """Write ordered lines (columns line_no, line) as one text file in ``folder``.
-
-    The lines are range-partitioned by line_no, so part files follow each
-    other in line order; the folder replaces any earlier one.
-    """
-    (
-        lines.repartitionByRange(F.col("line_no"))
-        .sortWithinPartitions("line_no")
-        .select("line")
-        .write.mode("overwrite")
-        .option("lineSep", "\n")
-        .text(folder)
-    )
