@@ -242,6 +242,33 @@ def redelivered_snapshots(objects: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB dialect) for the listing reports, built on the
 # manifest computed in SQL; used to test the operators above.
 
+def delivery_size_check(objects: DataFrame, lines: DataFrame, listing: DataFrame, files: DataFrame) -> DataFrame:
+    """Listed size of every object against the bytes that arrived, to find truncated uploads.
+
+    ``objects`` lists what came as text ``lines``, ``listing`` what came as
+    whole ``files``. A line's feed counts as one byte, so an object with lines
+    may have one byte more than listed: its last line may end without one.
+    """
+    per_object = lines.groupBy("object_key").agg(F.sum(F.octet_length("line") + F.lit(1).cast("long")).alias("delivered"))
+    of_lines = objects.select("object_key", F.col("size_bytes").alias("listed_bytes")).join(per_object, "object_key", "full")
+    of_lines = of_lines.where(F.col("delivered").isNotNull() | F.lower("object_key").endswith(".csv"))
+    per_file = files.select("object_key", F.octet_length("content").cast("long").alias("delivered"))
+    of_files = listing.select("object_key", F.col("size_bytes").alias("listed_bytes")).join(per_file, "object_key", "full")
+    both = of_lines.withColumn("slack", F.when(F.col("delivered").isNotNull(), -1).otherwise(0)).unionByName(
+        of_files.withColumn("slack", F.lit(0))
+    )
+    sized = both.withColumn("delivered_bytes", F.coalesce("delivered", F.lit(0).cast("long"))).withColumn(
+        "missing_bytes", F.col("listed_bytes") - F.col("delivered_bytes")
+    )
+    status = (
+        F.when(F.col("missing_bytes").isNull(), "unlisted")
+        .when(F.col("missing_bytes") > 0, "truncated")
+        .when(F.col("missing_bytes") >= F.col("slack"), "complete")
+        .otherwise("longer")
+    )
+    return sized.select("object_key", "listed_bytes", "delivered_bytes", "missing_bytes", status.alias("status"))
+
+
 NAME_DATE_RULES_DISAGREE_SQL = MANIFEST_SQL_CTE + """
 SELECT object_key, name_date, digits_date, format FROM manifest
 WHERE name_date IS DISTINCT FROM digits_date
@@ -274,3 +301,20 @@ FROM manifest
 WHERE feed_country IS NOT NULL AND matches_name AND object_key LIKE '%.csv' AND name_date IS NOT NULL
 GROUP BY feed_country, name_date HAVING count(*) >= 2
 """
+
+DELIVERY_SIZE_CHECK_SQL = """
+WITH arrived AS (
+  SELECT object_key, SUM(octet_length(encode(line)) + 1) AS bytes, 1 AS slack FROM delivery_lines GROUP BY object_key
+  UNION ALL SELECT object_key, octet_length(content), 0 FROM inbox_files
+), listed AS (
+  SELECT object_key, size_bytes FROM landing_objects
+  WHERE lower(object_key) LIKE '%.csv' OR object_key IN (SELECT object_key FROM delivery_lines)
+  UNION ALL SELECT object_key, size_bytes FROM inbox_listing
+)
+SELECT object_key, size_bytes, COALESCE(bytes, 0), size_bytes - COALESCE(bytes, 0),
+  CASE WHEN size_bytes IS NULL THEN 'unlisted'
+       WHEN size_bytes > COALESCE(bytes, 0) THEN 'truncated'
+       WHEN size_bytes + COALESCE(slack, 0) >= COALESCE(bytes, 0) THEN 'complete'
+       ELSE 'longer' END
+FROM listed FULL JOIN arrived USING (object_key)
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tarifflow import config
 from tarifflow.functions.prices import price_number
 from tarifflow.operators.quality import nfc
-from tarifflow.session import checkpoint_root, collect_bounded
+from tarifflow.session import checkpoint_root
 
 
 def approx_distinct_suppliers(history: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -135,36 +135,32 @@ def match_form(text) -> "F.Column":
     return F.trim(F.regexp_replace(F.upper(nfc(text)), r"\s+", " "))
 
 
-def fuzzy_supplier_match(history: DataFrame, directory: DataFrame, max_entries: int = 10_000) -> DataFrame:
+def fuzzy_supplier_match(history: DataFrame, directory: DataFrame, block: int = 1000) -> DataFrame:
     """Closest directory entry (Levenshtein over forms) for each unknown supplier text.
 
-    The directory is a fixed-size dictionary: after a size check it becomes
-    a literal array, so each name is matched in one projection with no join.
+    Texts meet the directory in blocks of about ``block`` entries, and each
+    meeting yields one candidate, so neither side has to fit into one task. A
+    block of no entry keeps texts in the result when the directory is empty.
     """
-    entries = collect_bounded(
-        directory.select("full_name", "code", match_form(F.col("full_name")).alias("form")),
-        max_entries,
-        "supplier directory",
+    unknown = (
+        history.where((F.col("SPLY_NM") == config.UNKNOWN_SUPPLIER) & F.col("SPLY_NM_FULL").isNotNull())
+        .select("SPLY_NM_FULL")
+        .distinct()
+        .withColumn("form", match_form(F.col("SPLY_NM_FULL")))
     )
-    unknown = history.where(
-        (F.col("SPLY_NM") == config.UNKNOWN_SUPPLIER) & F.col("SPLY_NM_FULL").isNotNull()
-    ).select("SPLY_NM_FULL").distinct()
-    if not entries:
-        return unknown.select(
-            "SPLY_NM_FULL",
-            F.lit(None).cast("string").alias("full_name"),
-            F.lit(None).cast("string").alias("code"),
-            F.lit(None).cast("int").alias("distance"),
-            F.lit(None).cast("boolean").alias("exact_form"),
-        )
-    dict_arr = F.array(
-        *[F.struct(F.lit(e["full_name"]).alias("n"), F.lit(e["code"]).alias("c"), F.lit(e["form"]).alias("f")) for e in entries]
-    )
-    u = unknown.withColumn("form", match_form(F.col("SPLY_NM_FULL")))
-    best = F.array_min(
-        F.transform(dict_arr, lambda d: F.struct(F.levenshtein(F.col("form"), d["f"]).alias("d"), d["n"].alias("n"), d["c"].alias("c")))
-    )
-    return u.select("SPLY_NM_FULL", best.alias("b")).select(
+    n_blocks = directory.count() // block + 1
+    entry = F.struct(match_form(F.col("full_name")).alias("f"), F.col("full_name").alias("n"), F.col("code").alias("c"))
+    blocks = (
+        directory.groupBy(F.pmod(F.xxhash64("full_name"), F.lit(n_blocks)).alias("block"))
+        .agg(F.collect_list(entry).alias("entries"))
+        .select("entries")
+    )
+    nothing = directory.sparkSession.range(1).select(F.array().cast(blocks.schema["entries"].dataType).alias("entries"))
+    closest = F.array_min(
+        F.transform("entries", lambda e: F.struct(F.levenshtein(F.col("form"), e["f"]).alias("d"), e["n"].alias("n"), e["c"].alias("c")))
+    )
+    met = unknown.crossJoin(blocks.unionByName(nothing)).select("SPLY_NM_FULL", closest.alias("b"))
+    return met.groupBy("SPLY_NM_FULL").agg(F.min("b").alias("b")).select(
         "SPLY_NM_FULL",
         F.col("b.n").alias("full_name"),
         F.col("b.c").alias("code"),

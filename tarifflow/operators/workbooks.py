@@ -130,28 +130,28 @@ def decode_workbook_rows(cells: DataFrame, workbooks: DataFrame) -> tuple[DataFr
     return j.select("object_key", F.col("row_index").cast("int"), fields.alias("fields")), headers
 
 
+def date_rejects(rows: DataFrame, date_fields=config.SOURCE_DATE_COLUMNS) -> DataFrame:
+    """Every date field that conversion can't read: object_key, row_index, column_name, text."""
+    fields = F.array(*[F.struct(F.lit(n).alias("column_name"), F.element_at("fields", F.lit(n)).alias("text")) for n in date_fields])
+    return (
+        rows.select("object_key", "row_index", F.inline(fields))
+        .where(F.col("text").isNotNull() & read_date_text(F.col("text")).isNull())
+    )
+
+
 def normalize_workbook_dates(rows: DataFrame, date_fields=config.SOURCE_DATE_COLUMNS) -> tuple[DataFrame, DataFrame]:
     """Rewrite the date fields as MM/dd/yyyy; unreadable non-NULL text becomes NULL.
 
-    Returns (rows, errors): the rewritten rows and, per workbook, how many date
-    fields were turned NULL.
+    Returns (rows, errors): the rewritten rows and, for each workbook that lost
+    some, how many date fields were turned NULL.
     """
     names = F.array(*[F.lit(n) for n in date_fields])
 
     def fix(k: Column, v: Column) -> Column:
         return F.when(F.array_contains(names, k), us_date_text(read_date_text(v))).otherwise(v)
 
-    out = rows.withColumn("new", F.transform_values("fields", fix))
-    lost = F.size(
-        F.filter(
-            F.map_keys("fields"),
-            lambda k: F.array_contains(names, k)
-            & F.element_at(F.col("fields"), k).isNotNull()
-            & F.element_at(F.col("new"), k).isNull(),
-        )
-    )
-    errors = out.groupBy("object_key").agg(F.sum(lost).cast("long").alias("dates_nulled"))
-    return out.select("object_key", "row_index", F.col("new").alias("fields")), errors
+    errors = date_rejects(rows, date_fields).groupBy("object_key").agg(F.count(F.lit(1)).alias("dates_nulled"))
+    return rows.select("object_key", "row_index", F.transform_values("fields", fix).alias("fields")), errors
 
 
 def csv_lines(rows: DataFrame, headers: DataFrame, key_col: str = "target_key") -> DataFrame:

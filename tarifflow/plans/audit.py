@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tarifflow import config
 from tarifflow.operators.audit import alert_payload, expired, freshness_verdict
 from tarifflow.session import run_token
-from tarifflow.sources.tables import export_csv, read_export_csv, read_table_by_name
+from tarifflow.sources.tables import export_csv, read_table_by_name
 
 
 @dataclass
@@ -39,8 +39,7 @@ def expiry_audit(
     rows = expired(std, as_of)
     export_path = f"{export_root.rstrip('/')}/run={run_token()}"
     export_csv(rows, export_path)
-    exported = read_export_csv(spark, export_path, std.schema)
-    verdict = freshness_verdict(exported, as_of, label)
+    verdict = freshness_verdict(rows, as_of, label)
     vrow = verdict.collect()[0].asDict()
-    payload = alert_payload(vrow, exported, limit) if vrow["status_code"] == 200 else None
+    payload = alert_payload(vrow, rows, limit) if vrow["status_code"] == 200 else None
     return AuditResult(verdict, vrow, export_path, payload)

@@ -11,15 +11,23 @@ from pyspark.sql import functions as F
 from tarifflow import config
 from tarifflow.functions.paths import sibling_csv_path
 from tarifflow.operators.manifest import latest_workbooks, require_countries
-from tarifflow.operators.workbooks import csv_lines, decode_workbook_rows, normalize_workbook_dates
+from tarifflow.operators.workbooks import csv_lines, date_rejects, decode_workbook_rows, normalize_workbook_dates
 from tarifflow.session import run_token
 
 
+#: unreadable dates that the error of a strict conversion names; the run's table has all of them
+NAMED_REJECTS = 20
+
+
+class UnreadableDates(ValueError):
+    """Raised by a strict conversion after the workbooks without unreadable dates were written."""
+
+
 @dataclass
 class Conversion:
     report: DataFrame  # feed_country, source_key, target_key, rows
     lines: DataFrame  # target_key, line_no, line: the exact text written
-    errors: DataFrame  # object_key, dates_nulled
+    rejects: DataFrame  # object_key, row_index, column_name, text: dates that became NULL
     folder: str | None  # run folder holding the written files
 
 
@@ -41,7 +49,7 @@ def converted_lines(
     )
     mine = cells.join(picked.select("object_key"), "object_key", "left_semi")
     decoded, headers = decode_workbook_rows(mine, workbooks)
-    normal, errors = normalize_workbook_dates(decoded)
+    normal, _ = normalize_workbook_dates(decoded)
     lines = csv_lines(normal, headers).join(
         picked.select("object_key", sibling_csv_path(F.col("object_key")).alias("target_key")), "object_key"
     ).select("target_key", "line_no", "line")
@@ -52,15 +60,18 @@ def converted_lines(
         sibling_csv_path(F.col("object_key")).alias("target_key"),
         F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"),
     )
-    return Conversion(report, lines, errors, None)
+    return Conversion(report, lines, date_rejects(decoded), None)
 
 
-def write_conversions(spark: SparkSession, conv: Conversion, landing_root: str) -> Conversion:
+def write_conversions(spark: SparkSession, conv: Conversion, landing_root: str, strict: bool = False) -> Conversion:
     """Write each converted CSV as a text file at ``<run folder>/<target_key>``.
 
     Every run writes into a new folder under ``landing_root``; the newest run
     supersedes earlier ones, so an earlier file of the same key is replaced
     without deleting anything. Lines go out in line order within each file.
+    Dates that became NULL are listed in ``_rejects`` of the run folder. With
+    ``strict``, workbooks that have any get no file, and the call fails once
+    the others are written.
     """
     folder = f"{landing_root.rstrip('/')}/run={run_token()}"
     # The decoded lines are written once as a table and read back, so the
@@ -69,7 +80,10 @@ def write_conversions(spark: SparkSession, conv: Conversion, landing_root: str)
     lines = spark.read.parquet(f"{folder}/_lines")
     conv.report.write.mode("errorifexists").parquet(f"{folder}/_report")
     report = spark.read.parquet(f"{folder}/_report")
-    targets = [r["target_key"] for r in report.select("target_key").collect()]
+    conv.rejects.write.mode("errorifexists").parquet(f"{folder}/_rejects")
+    rejects = spark.read.parquet(f"{folder}/_rejects")
+    refused = {r["object_key"] for r in rejects.select("object_key").distinct().collect()} if strict else set()
+    targets = [r["target_key"] for r in report.collect() if r["source_key"] not in refused]
     for key in targets:
         (
             lines.where(F.col("target_key") == key)
@@ -80,7 +94,11 @@ def write_conversions(spark: SparkSession, conv: Conversion, landing_root: str)
             .option("lineSep", "\n")
             .text(f"{folder}/{key}")
         )
-    return Conversion(report, lines, conv.errors, folder)
+    if refused:
+        first = rejects.orderBy("object_key", "row_index", "column_name").limit(NAMED_REJECTS).collect()
+        named = "; ".join(f"{r['object_key']}, row {r['row_index']}, {r['column_name']}: {r['text']!r}" for r in first)
+        raise UnreadableDates(f"unreadable dates (all are in {folder}/_rejects): {named}")
+    return Conversion(report, lines, rejects, folder)
 
 
 def converted_objects(conv: Conversion, when) -> tuple[DataFrame, DataFrame]:

@@ -19,7 +19,7 @@ from tarifflow.operators import audit as audit_ops
 from tarifflow.operators import history as history_ops
 from tarifflow.operators import listing_reports, quality, reports, workbook_reports
 from tarifflow.operators import requests as requests_ops
-from tarifflow.operators import suppliers
+from tarifflow.operators import suppliers, timelines
 from tarifflow.operators import workbooks as workbook_ops
 from tarifflow.plans import convert, incremental, refresh
 from tarifflow.operators.csv_records import csv_records, split_headers, with_header
@@ -31,7 +31,7 @@ from tarifflow.operators.standardize import union_by_name as union_records
 from tarifflow.plans.audit import expiry_audit as run_audit
 from tarifflow.plans.build import BuildResult, build_rate_tables as run_build, choose_latest
 from tarifflow.session import new_run_folder, run_token, workspace
-from tarifflow.sources.landing import landing
+from tarifflow.sources.landing import landing, read_table
 from tarifflow.sources.tables import export_csv, publish_layer, read_export_csv, read_layer, register_table
 from tarifflow.streaming import jobs as streaming
 
@@ -240,6 +240,14 @@ def redelivered_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return listing_reports.redelivered_snapshots(landing(spark, folder).objects)
 
 
+def delivery_size_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed sizes against delivered bytes, to find truncated uploads."""
+    land = landing(spark, folder)
+    return listing_reports.delivery_size_check(
+        land.objects, land.lines, read_table(spark, folder, "inbox_listing"), read_table(spark, folder, "inbox_files")
+    )
+
+
 # --- delivery history ----------------------------------------------------------
 
 
@@ -293,6 +301,18 @@ def price_changes(spark: SparkSession, folder: str) -> DataFrame:
     return history_ops.price_changes(hist, deliveries)
 
 
+def effective_price_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """One energy price per tariff and day over all deliveries, as date intervals; writes the table."""
+    path = publish_layer(spark, timelines.effective_price_timeline(_history(spark, folder)), workspace(spark, "tables", "price_timeline"))
+    return spark.read.parquet(path)
+
+
+def monthly_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    """How average energy prices move from month to month in 2023 and 2024."""
+    timeline = timelines.effective_price_timeline(_history(spark, folder))
+    return timelines.monthly_price_index(timeline, _dt.date(2023, 1, 1), _dt.date(2024, 12, 1))
+
+
 def header_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each delivery's header against the expected column list."""
     _, deliveries, headers, _, _ = _history_parts(spark, folder)
@@ -472,10 +492,18 @@ def decode_workbook_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalize_workbook_dates(spark: SparkSession, folder: str) -> DataFrame:
-    """Decoded workbook rows with the three date fields as month/day/year text."""
-    land = landing(spark, folder)
-    rows, _ = workbook_ops.decode_workbook_rows(land.cells, land.workbooks)
-    return workbook_ops.normalize_workbook_dates(rows)[0]
+    """Decoded workbook rows with the three date fields as month/day/year text.
+
+    How many dates each workbook lost goes into a table of its own.
+    """
+    normal, errors = workbook_ops.normalize_workbook_dates(decode_workbook_rows(spark, folder))
+    publish_layer(spark, errors, workspace(spark, "tables", "dates_nulled"))
+    return normal
+
+
+def workbook_date_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Every workbook date that conversion can't read."""
+    return workbook_ops.date_rejects(decode_workbook_rows(spark, folder))
 
 
 def converted_csv_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from tarifflow.operators import listing_reports, manifest, requests, workbook_reports
 from tarifflow.plans import folder_jobs as jobs
 
-TABLES = ("landing_objects", "delivery_lines", "sheet_cells", "workbook_info", "supplier_directory", "audit_requests")
+TABLES = ("landing_objects", "delivery_lines", "sheet_cells", "workbook_info", "supplier_directory", "audit_requests", "inbox_listing", "inbox_files")
 
 CASES = {
     "landing_manifest": manifest.LANDING_MANIFEST_SQL,
@@ -18,6 +18,7 @@ CASES = {
     "name_date_rules_disagree": listing_reports.NAME_DATE_RULES_DISAGREE_SQL,
     "landing_inventory_summary": listing_reports.LANDING_INVENTORY_SUMMARY_SQL,
     "delivery_gaps": listing_reports.DELIVERY_GAPS_SQL,
+    "delivery_size_check": listing_reports.DELIVERY_SIZE_CHECK_SQL,
     "redelivered_snapshots": listing_reports.REDELIVERED_SNAPSHOTS_SQL,
     "request_log_dedup": requests.REQUEST_LOG_DEDUP_SQL,
     "workbook_sheet_inventory": workbook_reports.SHEET_INVENTORY_SQL,
