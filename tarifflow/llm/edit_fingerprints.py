@@ -58,24 +58,21 @@ def _walk(parts: list[np.ndarray]) -> list[np.ndarray]:
 def fingerprints(texts: list[str | None]) -> list[str]:
     """Fingerprints as hex digits, two for each sample; all zeros for a null or empty text."""
     out = ["00" * SAMPLES] * len(texts)
-    codes = []
-    for text in texts:
-        points = np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), np.uint32)
-        codes.append(((points ^ (points >> 8) * 37) & 255).astype(np.uint8))
-    group: list[int] = []
+    group: dict[int, np.ndarray] = {}
     size = 0
-    for i, code in enumerate(codes):
-        if len(code):
-            group.append(i)
-            size += len(code)
-        if group and (size >= _GROUP_CHARS or i == len(codes) - 1):
-            parts = [codes[k][a : a + PART] for k in group for a in range(0, len(codes[k]), PART)]
+    for i, text in enumerate(texts):
+        points = np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), np.uint32)
+        if len(points):
+            group[i] = ((points ^ (points >> 8) * 37) & 255).astype(np.uint8)
+            size += len(points)
+        if group and (size >= _GROUP_CHARS or i == len(texts) - 1):
+            parts = [code[a : a + PART] for code in group.values() for a in range(0, len(code), PART)]
             written = np.concatenate(_walk(parts))
-            lengths = np.array([2 * len(codes[k]) for k in group])
+            lengths = np.array([2 * len(code) for code in group.values()])
             sampled = written[_places(lengths) + (np.cumsum(lengths) - lengths)[:, None]]
             for k, row in zip(group, sampled, strict=True):
                 out[k] = row.tobytes().hex()
-            group, size = [], 0
+            group, size = {}, 0
     return out
 
 
