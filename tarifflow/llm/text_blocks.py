@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -120,7 +121,7 @@ def as_table(rows: list[tuple]) -> pa.Table:
 
 def keys_of(table: pa.Table, kind: int, dtype=np.uint64, column: str = "keys") -> tuple[np.ndarray, np.ndarray]:
     """All keys of a kind, and the block that sent (or gets) each."""
-    chosen = table.filter(pa.compute.equal(table.column("kind"), kind))
+    chosen = table.filter(pc.equal(table.column("kind"), kind))
     parts = [np.frombuffer(x.as_buffer(), dtype) for x in chosen.column(column)]
     if not parts:
         return np.zeros(0, dtype), np.zeros(0, np.int64)

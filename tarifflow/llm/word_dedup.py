@@ -77,7 +77,8 @@ def remove_repeated_words(
         block = tb.Block(rows, id_col, text_col)
         words, starts, stops, bounds = _words(block, window, n)
         repeated, _ = tb.keys_of(back, 0)
-        here = words.inside(words.twice_here())
+        # all windows of the block: a phrase that repeats at once has equal ones in a single run
+        here = words.inside(np.ones(len(words.starts), bool))
         ids = words.identifiers()
         _, place, count = np.unique(ids[here], return_inverse=True, return_counts=True)
         found = np.concatenate([here[count[place] > 1], np.flatnonzero(tb.member(ids, repeated))])

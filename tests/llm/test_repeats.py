@@ -49,6 +49,22 @@ def test_repeated_words_match_brute_force(spark, docs, block_bytes):
     assert out.columns == ["doc_id", "text", "block", "n_words", "n_removed"]
 
 
+def test_phrases_that_repeat_at_once(spark):
+    """One word 36 to 68 times and sentences pasted several times, each the only text of its kind."""
+    texts = [" ".join([f"word{n}"] * n) for n in range(34, 70)]
+    texts += [" ".join([f"s{size}x{times}w{i}" for i in range(size)] * times) for size, times in [(20, 3), (28, 3), (20, 2), (5, 9), (34, 2), (36, 2)]]
+    expected = {}
+    for d, text in enumerate(texts):
+        words = text.split()
+        windows = [tuple(words[i : i + 35]) for i in range(len(words) - 34)]
+        seen = collections.Counter(windows)
+        expected[d] = len({i + k for i, w in enumerate(windows) if seen[w] > 1 for k in range(35)})
+    assert expected[6] == 40 and expected[36] == 60
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for block_bytes in (100, 10**7):
+        assert {r.doc_id: r.n_removed for r in remove_repeated_words(rows, block_bytes=block_bytes).collect()} == expected
+
+
 @pytest.mark.parametrize(("block_bytes", "length"), [(400, 20), (3000, 50), (10**7, 50)])
 def test_earlier_bytes_match_brute_force(spark, docs, block_bytes, length):
     first: dict[bytes, int] = {}
