@@ -9,16 +9,36 @@ such places. Bands of it find candidates, and the whole fingerprint verifies the
 
 from __future__ import annotations
 
+from itertools import accumulate
+from operator import getitem, itemgetter
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: sampled places, one byte each
 SAMPLES = 128
-#: characters after which the walk starts anew, so that the parts of a long text run side by side
-PART = 1024
-_MOVES = np.random.default_rng(71).integers(0, 2, (2 * PART, 256), dtype=np.uint8)
-_GROUP_CHARS = 1 << 21
+#: steps after which the decisions to move on come again; a prime, so that they don't fall in with a text's own period
+STEPS = 2039
+#: characters walked over at a time, which bounds the memory for a long text
+_PIECE = 1 << 18
+#: texts whose places are drawn together
+_GROUP = 256
+
+
+def _states() -> list[list]:
+    """A state for each step: for each character the state in which the walk has left it, and last the step."""
+    moves = np.random.default_rng(71).integers(0, 2, (STEPS, 256), dtype=np.uint8)
+    states: list[list] = [[None] * 256 + [step] for step in range(STEPS)]
+    after = np.zeros(256, np.int64)
+    for step in range(2 * STEPS - 1, -1, -1):  # twice around, as the last steps look ahead to the first
+        after = np.where(moves[step % STEPS] == 1, (step + 1) % STEPS, after)
+        if step < STEPS:
+            states[step][:256] = [states[i] for i in after.tolist()]
+    return states
+
+
+_STATES = _states()
 
 
 def _places(lengths: np.ndarray) -> np.ndarray:
@@ -35,44 +55,29 @@ def _places(lengths: np.ndarray) -> np.ndarray:
     return at.astype(np.int64)
 
 
-def _walk(parts: list[np.ndarray]) -> list[np.ndarray]:
-    """What the walk writes over each part: two steps for each character."""
-    order = np.argsort([-len(p) for p in parts], kind="stable")
-    sizes = np.array([len(parts[i]) for i in order])
-    data = np.concatenate([x for i in order for x in (parts[i], np.zeros(1, np.uint8))])  # a zero ends each part
-    ends = np.cumsum(sizes + 1) - 1
-    at = ends - sizes
-    written = np.zeros((2 * int(sizes[0]), len(order)), np.uint8)
-    active = np.searchsorted(-2 * sizes, -np.arange(len(written)), "left")
-    for step, n in enumerate(active.tolist()):
-        here = data[at[:n]]
-        written[step, :n] = here
-        at[:n] += _MOVES[step][here]
-        np.minimum(at[:n], ends[:n], out=at[:n])
-    out: list[np.ndarray] = [written[:0, 0]] * len(parts)
-    for column, i in enumerate(order.tolist()):
-        out[i] = written[: 2 * len(parts[i]), column]
+def _written(codes: bytes, places: np.ndarray) -> np.ndarray:
+    """What one walk from start to end of a text writes at the given steps; zero beyond the end."""
+    out = np.zeros(len(places), np.uint8)
+    step = 0
+    for start in range(0, len(codes), _PIECE):
+        piece = codes[start : start + _PIECE]
+        passed = map(itemgetter(256), accumulate(piece, getitem, initial=_STATES[step % STEPS]))
+        left = step + np.cumsum(np.diff(np.fromiter(passed, np.int64, len(piece) + 1)) % STEPS)
+        here = (places >= step) & (places < left[-1])
+        out[here] = np.frombuffer(piece, np.uint8)[np.searchsorted(left, places[here], "right")]
+        step = int(left[-1])
     return out
 
 
 def fingerprints(texts: list[str | None]) -> list[str]:
     """Fingerprints as hex digits, two for each sample; all zeros for a null or empty text."""
-    out = ["00" * SAMPLES] * len(texts)
-    group: dict[int, np.ndarray] = {}
-    size = 0
-    for i, text in enumerate(texts):
-        points = np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), np.uint32)
-        if len(points):
-            group[i] = ((points ^ (points >> 8) * 37) & 255).astype(np.uint8)
-            size += len(points)
-        if group and (size >= _GROUP_CHARS or i == len(texts) - 1):
-            parts = [code[a : a + PART] for code in group.values() for a in range(0, len(code), PART)]
-            written = np.concatenate(_walk(parts))
-            lengths = np.array([2 * len(code) for code in group.values()])
-            sampled = written[_places(lengths) + (np.cumsum(lengths) - lengths)[:, None]]
-            for k, row in zip(group, sampled, strict=True):
-                out[k] = row.tobytes().hex()
-            group, size = {}, 0
+    out = []
+    for start in range(0, len(texts), _GROUP):
+        group = [text or "" for text in texts[start : start + _GROUP]]
+        for text, places in zip(group, _places(np.array([2 * len(text) for text in group])), strict=True):
+            points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+            codes = ((points ^ (points >> 8) * 37) & 255).astype(np.uint8).tobytes()
+            out.append(_written(codes, places).tobytes().hex())
     return out
 
 

@@ -111,6 +111,16 @@ def test_fingerprints_follow_edits(spark):
     assert fingerprints(["", None, texts[0], texts[0]])[0] == fingerprints([None])[0]
 
 
+def test_fingerprints_of_long_texts_follow_insertions():
+    rng = random.Random(8)
+    texts = ["".join(rng.choices("etaoin shrdlucmfw", k=100_000)) for _ in range(20)]
+    for size, least in [(0, 1), (1, 0.95), (20, 0.8), (100, 0.5)]:
+        longer = [t[:50] + "".join(rng.choices("etaoin", k=size)) + t[50:] for t in texts]
+        both = [np.array([list(bytes.fromhex(x)) for x in fingerprints(side)]) for side in (texts, longer)]
+        assert (both[0] == both[1]).mean() >= least
+        assert (both[0] == np.roll(both[1], 1, axis=0)).mean() < 0.2
+
+
 def test_conversations_come_back(spark):
     """Made-up turns that hold the template's own marks."""
     odd = ["", "a\nb", r"\### x </turn> \h \\l", "####", "</turn>\n### user\n", "#" * 7]
