@@ -9,12 +9,14 @@ such places. Bands of it find candidates, and the whole fingerprint verifies the
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import accumulate
 from operator import getitem, itemgetter
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: sampled places, one byte each
 SAMPLES = 128
@@ -106,20 +108,50 @@ def likeness(a: Column, b: Column) -> Column:
     return share(a, b)
 
 
-def edit_links(prints: DataFrame, id_col: str = "doc_id", print_col: str = "fingerprint", bands: int = 16, least: float = 0.8) -> DataFrame:
-    """Links (a, b, likeness) from documents to the first document that shares a band and is at least so alike.
-
-    Bands are the samples taken in steps of ``bands``. Every distinct fingerprint is compared with the
-    smallest id of each of its bands only, and documents with the same fingerprint link to the first
-    of them, so a large group of copies gives one link for each copy.
+def _trees(prints: np.ndarray, least: float) -> Iterator[tuple[int, int, float]]:
+    """Links of at least this likeness that connect all fingerprints so linked."""
+    front, rest = [0], np.arange(1, len(prints))
+    while len(rest):
+        if not front:
+            front, rest = [int(rest[0])], rest[1:]
+        at = front.pop()
+        share = (prints[rest] == prints[at]).mean(axis=1)
+        near = share >= least
+        yield from ((at, i, x) for i, x in zip(rest[near].tolist(), share[near].tolist(), strict=True))
+        front += rest[near].tolist()
+        rest = rest[~near]
+
+
+def edit_links(
+    prints: DataFrame, id_col: str = "doc_id", print_col: str = "fingerprint", bands: int = 16, least: float = 0.8, cell: int = 4096
+) -> DataFrame:
+    """Links (a, b, likeness), a < b, that connect all documents that share a band and are at least so alike.
+
+    Bands are the samples taken in steps of ``bands``. All distinct fingerprints of a band are compared;
+    those with more than ``cell`` are split into parts, and every two parts meet in a cell of their own, so
+    that no pair is lost and no task gets an unbounded group. Documents with the same fingerprint link to
+    the first of them, so a large group of copies gives one link for each copy.
     """
     chars = [[2 * i + 1 for i in range(band, SAMPLES, bands)] for band in range(bands)]
     values = [F.concat(*[F.substring("print", c, 2) for c in places]) for places in chars]
-    rows = prints.groupBy(F.col(print_col).alias("print")).agg(F.min(id_col).alias("b"))
-    banded = rows.select("b", "print", F.posexplode(F.array(*values)).alias("band", "value"))
-    first = banded.groupBy("band", "value").agg(F.min_by(F.struct("b", "print"), "b").alias("first"))
-    pairs = banded.join(first, ["band", "value"]).where(F.col("first.b") < F.col("b"))
-    pairs = pairs.select(F.col("first.b").alias("a"), "b", F.col("first.print").alias("other"), "print").distinct()
-    near = pairs.select("a", "b", likeness(F.col("other"), F.col("print")).alias("likeness")).where(F.col("likeness") >= least)
-    same = prints.select(F.col(id_col).alias("id"), F.col(print_col).alias("print")).join(rows, "print").where("id != b")
-    return near.union(same.select("b", "id", F.lit(1.0)))
+    rows = prints.groupBy(F.col(print_col).alias("print")).agg(F.min(id_col).alias("id")).where("id is not null")
+    banded = rows.select("id", "print", F.posexplode(F.array(*values)).alias("band", "value"))
+    shared = banded.groupBy("band", "value").count().where("count > 1").select("band", "value", F.ceil(F.col("count") / cell).cast("int").alias("parts"))
+    part = F.pmod(F.xxhash64("print"), F.col("parts")).cast("int")
+    cells = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda j: F.least(j, part) * F.col("parts") + F.greatest(j, part))
+    dealt = banded.join(shared, ["band", "value"]).select("id", "print", "band", "value", F.explode(cells).alias("cell"))
+
+    def link(group):
+        import pandas as pd
+
+        codes = np.frombuffer(bytes.fromhex("".join(group["print"])), np.uint8).reshape(-1, SAMPLES)
+        found = list(_trees(codes, least))
+        ends = [group["id"].take([x[side] for x in found]).reset_index(drop=True) for side in (0, 1)]
+        return pd.DataFrame({"a": ends[0], "b": ends[1], "likeness": pd.Series([x[2] for x in found], dtype=float)})
+
+    kind = prints.schema[id_col].dataType
+    schema = T.StructType([T.StructField("a", kind), T.StructField("b", kind), T.StructField("likeness", T.DoubleType())])
+    links = dealt.groupBy("band", "value", "cell").applyInPandas(link, schema)
+    near = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "likeness").distinct()
+    same = prints.select(F.col(id_col).alias("other"), F.col(print_col).alias("print")).join(rows, "print").where("other != id")
+    return near.union(same.select("id", "other", F.lit(1.0)))

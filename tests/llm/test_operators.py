@@ -121,6 +121,21 @@ def test_fingerprints_of_long_texts_follow_insertions():
         assert (both[0] == np.roll(both[1], 1, axis=0)).mean() < 0.2
 
 
+@pytest.mark.parametrize("cell", [4096, 3])
+def test_near_copies_link_past_unlike_documents(spark, cell):
+    """Each band of two like fingerprints is also held by an unlike one with a smaller id."""
+    rng = np.random.default_rng(9)
+    one = rng.integers(0, 256, 128, dtype=np.uint8)
+    two = one.copy()
+    two[0] ^= 1
+    unlike = rng.integers(0, 256, (48, 128), dtype=np.uint8)
+    for i, row in enumerate(unlike):
+        row[i % 16 :: 16] = one[i % 16 :: 16]
+    prints = [(i, row.tobytes().hex()) for i, row in enumerate([*unlike, one, two])]
+    found = edit_links(spark.createDataFrame(prints, "doc_id long, fingerprint string"), cell=cell).collect()
+    assert [tuple(r) for r in found] == [(48, 49, 127 / 128)]
+
+
 def test_conversations_come_back(spark):
     """Made-up turns that hold the template's own marks."""
     odd = ["", "a\nb", r"\### x </turn> \h \\l", "####", "</turn>\n### user\n", "#" * 7]
