@@ -7,6 +7,7 @@ lost executor or a stopped run costs one stage at most.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from tarifflow.llm.components import stored
 from tarifflow.llm.jobs import TOXICITY_SAMPLE
 from tarifflow.llm.mixing import mix_sources
 from tarifflow.llm.pieces import encode_pieces, load_pieces
-from tarifflow.llm.simhash import near_duplicates
+from tarifflow.llm.simhash import fingerprint, near_duplicates
 from tarifflow.llm.toxicity import drop_toxic, train_toxicity
 from tarifflow.llm.word_dedup import remove_repeated_words
 
@@ -27,9 +28,26 @@ def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-duplicates."""
-    first = near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept"))
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("kept")), "left_semi")
+    """Keep one row of the document with the smallest id of every group of near-duplicates.
+
+    Where rows share an id, the kept one belongs to the group that has this id. Rows without an id are
+    told apart by their fingerprints.
+    """
+
+    @F.pandas_udf("string")
+    def simhash(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: f"{fingerprint(text) & (1 << 64) - 1:016x}")
+
+    own = F.when(F.col("doc_id").eqNullSafe(F.col("component_id")), F.col("fingerprint"))
+    nameless = F.when(F.col("doc_id").isNull(), F.col("fingerprint"))
+    rows = near_duplicates(docs).groupBy(F.col("doc_id").alias("kept"), nameless.alias("nameless")).agg(F.count("*").alias("n"), F.min(own).alias("print"))
+    first = stored(rows.where("print is not null"), "survivors")
+    once = docs.join(first.where("n = 1 and kept is not null"), F.col("doc_id") == F.col("kept"), "left_semi")
+    several = first.where("n > 1 or kept is null").select("kept", F.col("print").alias("kept_print"))
+    same_id = F.col("doc_id").eqNullSafe(F.col("kept"))
+    again = docs.join(several.select("kept").distinct(), same_id, "left_semi").withColumn("print", simhash("text"))
+    again = again.join(several, same_id & (F.col("print") == F.col("kept_print")), "left_semi").dropDuplicates(["doc_id", "print"])
+    return once.union(again.select(*docs.columns))
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

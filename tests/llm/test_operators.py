@@ -10,6 +10,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
+from corpus_pipeline import one_of_each_group, without_repeats
 from tarifflow.llm.chat import conversation_trees, escape, read_trees, unescape
 from tarifflow.llm.components import connected_components
 from tarifflow.llm.edit_fingerprints import edit_links, fingerprint, fingerprints
@@ -52,6 +53,18 @@ def test_near_duplicates_match_all_pairs(spark):
     assert rows[-2].fingerprint == rows[-3].fingerprint == "0" * 16
 
 
+def test_one_row_stays_of_each_document(spark):
+    """Repeated rows, an id with two texts, and rows without an id."""
+    rng = random.Random(10)
+    a, b, c, d, e = (_text(rng, 60) for _ in range(5))
+    rows = [(1, a), (1, a), (2, b), (3, a), (3, c), (None, d), (None, d), (None, e)]
+    docs = spark.createDataFrame([(*r, len(r[1])) for r in rows], "doc_id long, text string, n_chars long")
+    kept = one_of_each_group(spark, docs, "")
+    left = without_repeats(spark, kept, "")
+    for out in (kept, left):
+        assert sorted((r.doc_id or 0, r.text) for r in out.collect()) == sorted([(1, a), (2, b), (3, c), (0, d), (0, e)])
+
+
 def test_mix_comes_near_its_targets(spark):
     rng = random.Random(2)
     rows = [(i, "w " * rng.randint(0, 40), ["a", "b", None, "tiny"][min(3, i % 4 if i < 1200 else i % 2)] if i != 3 else "tiny") for i in range(2000)]
