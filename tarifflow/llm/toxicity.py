@@ -64,7 +64,7 @@ def _grams(texts: list[bytes], turns: int = 4) -> tuple[np.ndarray, np.ndarray,
     return every, total, max(1, int(total.sum()))
 
 
-def _typical(own: list[bytes], grams_own: tuple, grams_other: tuple, size: int) -> bytes:
+def _typical(own: list[bytes], grams_own: tuple, grams_other: tuple) -> bytes:
     """Strings that texts of one class hold far more often than those of the other, most frequent last."""
     keys, counts, total = grams_own
     keys2, counts2, total2 = grams_other
@@ -79,10 +79,10 @@ def _typical(own: list[bytes], grams_own: tuple, grams_other: tuple, size: int)
         hit = chosen[np.minimum(np.searchsorted(chosen, grams), len(chosen) - 1)] == grams
         edge = np.diff(np.concatenate([[0], hit.astype(np.int8), [0]]))
         for a, b in zip(np.flatnonzero(edge == 1), np.flatnonzero(edge == -1), strict=True):
-            found.update(w for w in text[a : b + GRAM - 1].split() if len(w) >= 4)
+            found.update(text[a : b + GRAM - 1].split())
     out = b" "
     for word, n in sorted(found.items(), key=lambda x: (-x[1], x[0])):
-        if n > 2 and len(out) + len(word) < size and word not in out:
+        if n > 2 and word not in out:
             out = b" " + word + out
     return out
 
@@ -146,8 +146,8 @@ def train_toxicity(labelled: list[tuple[str, int]]) -> ToxicityModel:
         base = b"".join(pieces)[-4000:]
     said, said_toxic = _grams(ordinary), _grams(toxic)
     model = ToxicityModel(
-        _typical(ordinary, said, said_toxic, 800) + base,
-        _typical(toxic, said_toxic, said, 800) + base,
+        _typical(ordinary, said, said_toxic) + base,
+        _typical(toxic, said_toxic, said) + base,
         np.zeros(width),
         np.ones(width),
         np.zeros(width + 1),

@@ -104,6 +104,15 @@ def test_toxicity_learns_marked_words(spark):
     assert train_toxicity([]).score("blargh") < 0.01
 
 
+def test_toxicity_learns_many_and_short_words():
+    """Invented texts; random letters stand for insults."""
+    rng = random.Random(11)
+    insults = ["zqx", *("".join(rng.choices("bcdfghjkqxzvw", k=9)) for _ in range(150))]
+    toxic = [_text(rng, 20) + " " + " ".join(rng.choices(insults, k=15)) + " end" for _ in range(300)]
+    model = train_toxicity([(t, 1) for t in toxic] + [(_text(rng, 35), 0) for _ in range(300)])
+    assert all(word.encode() in model.toxic for word in insults)
+
+
 def test_language_is_learnt_from_bytes(spark):
     rng = random.Random(5)
     words = {"de": "der die und nicht über schön", "fr": "le la été où français être", "en": "the and with this which there"}
