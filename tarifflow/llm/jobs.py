@@ -1,4 +1,4 @@
-"""Corpus jobs over a folder of tables: documents, labels and embeddings as Parquet."""
+"""Corpus jobs over a folder of tables: documents, labels, embeddings and benchmark as Parquet."""
 
 from __future__ import annotations
 
@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from tarifflow.llm import labelled
 from tarifflow.llm.byte_dedup import remove_earlier_bytes
+from tarifflow.llm.byte_pairs import RankFile, decode_bytes, encode_bytes
 from tarifflow.llm.language_id import identify_language, train_language_model
 from tarifflow.llm.mixing import mix_sources
 from tarifflow.llm.neighbours import nearest_neighbours
 from tarifflow.llm.pieces import encode_and_check, load_pieces
+from tarifflow.llm.ranked_search import ranked_search
 from tarifflow.llm.simhash import near_duplicates
 from tarifflow.llm.toxicity import ToxicityModel, toxicity, train_toxicity
 from tarifflow.llm.word_dedup import remove_repeated_words
@@ -86,3 +88,20 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of every document, and whether they decode to exactly its text."""
     docs = _table(spark, folder, "documents").select("doc_id", encode_and_check(F.col("text"), load_pieces()).alias("found"))
     return docs.select("doc_id", F.size("found.piece_ids").alias("n_pieces"), "found.piece_ids", "found.restored")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 documents that match each benchmark item best, to find leaked test questions."""
+    return ranked_search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Byte-level BPE ids of every document and the bytes they spell, as counts and digests."""
+    file = RankFile()
+    ids = _table(spark, folder, "documents").select("doc_id", encode_bytes(F.col("text"), file).alias("ids"))
+    return ids.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(decode_bytes(F.col("ids"), file), 256).alias("decoded_sha256"),
+    )
