@@ -12,9 +12,11 @@ from __future__ import annotations
 import heapq
 import os
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ SPACE = "\u2581"
 _P = np.uint64(0x9E3779B97F4A7C15)
 #: longer words are merged one by one with a queue, as rounds over all their pairs would take too long
 LONG = 256
+#: characters encoded together: the more, the more words they share, and the more memory they take
+GROUP = 1 << 20
 
 
 def _codes(points: np.ndarray) -> np.ndarray:
@@ -159,6 +163,8 @@ class PieceModel:
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of distinct words one after the other, and where each word's ids begin and end."""
+        if not words:
+            return np.zeros(0, np.int32), np.zeros((2, 0), np.int64)
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         order = np.argsort(lengths, kind="stable")
         edges = np.flatnonzero(np.diff(lengths[order], prepend=-1))
@@ -185,7 +191,7 @@ class PieceModel:
                 counts[own] = np.bincount(row, taken, len(own)).astype(np.int64)
         begin = np.zeros(len(words), np.int64)
         begin[order] = np.cumsum(counts[order]) - counts[order]
-        return np.concatenate(parts) if parts else np.zeros(0, np.int32), np.stack([begin, counts])
+        return np.concatenate(parts), np.stack([begin, counts])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Piece ids of every text."""
@@ -246,16 +252,21 @@ def load_pieces(path: str | None = None) -> PieceModel:
     )
 
 
+def _slices(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """Texts in runs of about ``GROUP`` characters, so that only the ids of one run are held at a time."""
+    for texts in batches:
+        group = texts.str.len().cumsum() // GROUP
+        for _, part in texts.groupby(group.to_numpy(), sort=False):
+            yield part
+
+
 def encode_pieces(text: Column, model: PieceModel) -> Column:
     """Piece ids of a text column; none for a null or empty text."""
 
     @F.pandas_udf("array<int>")
-    def encode(texts):
-        import pandas as pd
-
-        # several megabytes at a time: the more texts, the more words they share
-        group = texts.str.len().cumsum() // (1 << 22)
-        return pd.Series([ids for _, part in texts.groupby(group.to_numpy(), sort=False) for ids in model.encode(part.tolist())])
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in _slices(batches):
+            yield pd.Series(model.encode(texts.tolist()))
 
     return encode(F.coalesce(text, F.lit("")))
 
@@ -277,11 +288,9 @@ def encode_and_check(text: Column, model: PieceModel) -> Column:
     """
 
     @F.pandas_udf("piece_ids array<int>, restored boolean")
-    def encode(texts):
-        import pandas as pd
-
-        group = texts.str.len().cumsum() // (1 << 22)
-        ids = [x for _, part in texts.groupby(group.to_numpy(), sort=False) for x in model.encode(part.tolist())]
-        return pd.DataFrame({"piece_ids": ids, "restored": [model.decode(x) == t for x, t in zip(ids, texts, strict=True)]})
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in _slices(batches):
+            ids = model.encode(texts.tolist())
+            yield pd.DataFrame({"piece_ids": ids, "restored": [model.decode(x) == t for x, t in zip(ids, texts, strict=True)]})
 
     return encode(F.coalesce(text, F.lit("")))

@@ -1,14 +1,16 @@
 """Toxicity by compression distance with zstandard dictionaries.
 
-One dictionary holds what ordinary texts say, the other the same and what toxic
-texts say more often. A window of a toxic text then compresses better with the
-second. How much better, and in how many windows, becomes a score by a logistic
-curve whose coefficients, and so the threshold, come from labelled texts.
+One dictionary holds the word beginnings and words that toxic texts use far more
+often than ordinary ones, the other those of ordinary texts. Windows of a toxic
+text then compress better with the first. How much better, and in how many
+windows, becomes a score by a logistic curve whose coefficients, and so the
+threshold, come from labelled texts.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -16,11 +18,17 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarifflow.llm.rolling import BYTE_CODES, gram_hashes
+from tarifflow.llm.rolling import mix
 
-GRAM = 5
-WINDOW = 48
-LEVEL = 7
+WINDOW = 16
+#: shorter strings that a window shares with a dictionary don't count
+SHARED = 6
+#: lengths of telling strings, with the space before them, and how often they occur at least
+SHORTEST, LONGEST, LEAST = 4, 24, 8
+#: weight of a toxic text in the calibration against that of an ordinary one, as missing it is worse
+WEIGHT = 3.0
+#: begins every window and ends both dictionaries, so that compression pays for every window; no text holds it
+OPENING = bytes(range(128, 152))
 
 
 def _plain(text: str | None) -> bytes:
@@ -34,57 +42,57 @@ def _windows(data: bytes) -> np.ndarray:
     return np.stack([cuts[:-1], np.diff(cuts) + 1], axis=1).astype(np.uint64)
 
 
-def _grams(texts: list[bytes], turns: int = 4) -> tuple[np.ndarray, np.ndarray, int]:
-    """Byte strings with the number of different surroundings each occurs in.
+def _words(texts: Iterable[bytes]) -> dict[bytes, int]:
+    """Words with the number of different neighbours, before and after, that they occur between.
 
-    Copies of a document repeat the surroundings too, so they don't make a string look frequent.
-    Surroundings are counted in ``turns``, by their hash, since training shares the driver's memory.
+    Copies of a document repeat the neighbours too, so they don't make a word look frequent.
     """
-    groups: list[bytes] = []
-    for text in texts:
-        if groups and len(groups[-1]) < 1 << 20:
-            groups[-1] += text
+    places: dict[bytes, int] = {}
+    rows = [np.array([0, *(places.setdefault(w, len(places) + 1) for w in text.split()), 0], np.uint64) for text in texts]
+    every = np.concatenate([np.zeros(2, np.uint64), *rows])
+    _, different = np.unique(mix(mix(every[:-2]) + every[2:]) + every[1:-1], return_index=True)
+    counts = np.bincount(every[different + 1].astype(np.int64), minlength=len(places) + 1)[1:].tolist()
+    return {b" " + w + b" ": n for w, n in zip(places, counts, strict=True)}
+
+
+def _beginnings(own: dict[bytes, int], other: dict[bytes, int]) -> tuple[Counter[bytes], Counter[bytes]]:
+    """How often both classes use each word beginning that the first uses often enough."""
+    often, often_other = Counter[bytes](), Counter[bytes]()
+    for size in range(SHORTEST, LONGEST + 1):
+        counts = [Counter[bytes](), Counter[bytes]()]
+        for count, words in zip(counts, (own, other), strict=True):
+            for word, n in words.items():
+                count[word[:size]] += n
+        found = {s for s, n in counts[0].items() if n >= LEAST}
+        often.update({s: counts[0][s] for s in found})
+        often_other.update({s: counts[1][s] for s in found})
+        own, other = ({w: n for w, n in words.items() if len(w) > size and w[:size] in found} for words in (own, other))
+    return often, often_other
+
+
+def _typical(own: dict[bytes, int], other: dict[bytes, int]) -> bytes:
+    """Word beginnings that one class uses far more often than the other, in full length, most frequent last."""
+    often, often_other = _beginnings(own, other)
+    share = sum(own.values()) / max(1, sum(other.values()))
+
+    def telling(s: bytes) -> bool:
+        n, expected = often[s], (often_other[s] + 0.5) * share
+        return n > 7 * expected and n * np.log(n / expected) - (n - expected) > 20
+
+    longer: dict[bytes, list[bytes]] = {}
+    for s in often:
+        longer.setdefault(s[:-1], []).append(s)
+    found: dict[bytes, int] = {}
+    open_ = [s for s in often if telling(s) and not (len(s) > SHORTEST and telling(s[:-1]))]
+    while open_:
+        s = open_.pop()
+        # go on where a few continuations hold most of its words
+        then = [x for x in longer.get(s, []) if often[x] >= 0.3 * often[s]]
+        if sum(often[x] for x in then) >= 0.7 * often[s]:
+            open_ += then
         else:
-            groups.append(text)
-    keys, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for turn in range(turns):
-        around, grams = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
-        for group in groups:
-            units = BYTE_CODES[np.frombuffer(group, np.uint8)]
-            places = gram_hashes(units, 3 * GRAM)
-            mine = np.flatnonzero((places >> np.uint64(20)) % np.uint64(turns) == turn)
-            around.append(places[mine])
-            grams.append(gram_hashes(units, GRAM)[mine + GRAM])
-        _, one = np.unique(np.concatenate(around), return_index=True)
-        found = np.unique(np.concatenate(grams)[one], return_counts=True)
-        keys.append(found[0])
-        counts.append(found[1])
-    every, at = np.unique(np.concatenate(keys), return_inverse=True)
-    total = np.bincount(at, np.concatenate(counts), len(every)).astype(np.int64)
-    return every, total, max(1, int(total.sum()))
-
-
-def _typical(own: list[bytes], grams_own: tuple, grams_other: tuple) -> bytes:
-    """Strings that texts of one class hold far more often than those of the other, most frequent last."""
-    keys, counts, total = grams_own
-    keys2, counts2, total2 = grams_other
-    at = np.minimum(np.searchsorted(keys2, keys), max(0, len(keys2) - 1))
-    there = np.where(keys2[at] == keys, counts2[at], 0) if len(keys2) else np.zeros(len(keys))
-    expected = (there + 0.5) * total / total2
-    gain = np.log(counts / expected)
-    chosen = keys[(gain > 2) & (counts * gain - (counts - expected) > 20)]
-    found: Counter[bytes] = Counter()
-    for text in own if len(chosen) else []:
-        grams = gram_hashes(BYTE_CODES[np.frombuffer(text, np.uint8)], GRAM)
-        hit = chosen[np.minimum(np.searchsorted(chosen, grams), len(chosen) - 1)] == grams
-        edge = np.diff(np.concatenate([[0], hit.astype(np.int8), [0]]))
-        for a, b in zip(np.flatnonzero(edge == 1), np.flatnonzero(edge == -1), strict=True):
-            found.update(text[a : b + GRAM - 1].split())
-    out = b" "
-    for word, n in sorted(found.items(), key=lambda x: (-x[1], x[0])):
-        if n > 2 and word not in out:
-            out = b" " + word + out
-    return out
+            found[s] = often[s]
+    return b"".join(sorted(found, key=lambda s: (found[s], s)))
 
 
 @dataclass
@@ -104,23 +112,27 @@ class ToxicityModel:
     def features(self, text: str | None) -> list[float]:
         """Bytes saved by the toxic dictionary: the most, the mean, and how many windows save some."""
         if not self._made:
-            settings = zstandard.ZstdCompressionParameters.from_level(
-                LEVEL, write_content_size=False, write_checksum=False, write_dict_id=False, format=zstandard.FORMAT_ZSTD1_MAGICLESS
+            settings = zstandard.ZstdCompressionParameters(
+                window_log=17, hash_log=14, chain_log=6, search_log=1, min_match=SHARED, target_length=0, strategy=zstandard.STRATEGY_FAST,
+                write_content_size=False, write_checksum=False, write_dict_id=False, format=zstandard.FORMAT_ZSTD1_MAGICLESS,
             )
             for content in (self.ordinary, self.toxic):
-                dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+                dictionary = zstandard.ZstdCompressionDict(content + OPENING, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
                 self._made.append(zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings))
         data = _plain(text)
         windows = _windows(data)
         if not len(windows):
             return [0.0] * len(self.centre)
+        opened = b"".join([OPENING + data[a : a + n] for a, n in windows.tolist()])
+        lengths = windows[:, 1] + np.uint64(len(OPENING))
+        segments = np.stack([np.cumsum(lengths) - lengths, lengths], axis=1).astype(np.uint64).tobytes()
         sizes = []
         for compressor in self._made:
-            packed = compressor.multi_compress_to_buffer(zstandard.BufferWithSegments(data, windows.tobytes()), threads=1)
+            packed = compressor.multi_compress_to_buffer(zstandard.BufferWithSegments(opened, segments), threads=1)
             sizes.append(np.fromiter(map(len, packed), np.int64, len(windows)))
         saved = np.sort(sizes[0] - sizes[1])[::-1]
-        some = [(saved >= k).sum() for k in range(1, 6)]
-        return [saved[0], saved[:3].mean(), saved.mean(), *[(n / len(saved)) ** 0.5 for n in some[:4]], *[np.log1p(n) for n in some[1:]]]
+        some = [(saved >= k).sum() for k in range(1, 5)]
+        return [saved[0], saved[:3].mean(), saved.mean(), *[(n / len(saved)) ** 0.5 for n in some], *[np.log1p(n) for n in some]]
 
     def score(self, text: str | None) -> float:
         """Likelihood from 0 to 1 that the text is toxic."""
@@ -139,15 +151,10 @@ def train_toxicity(labelled: list[tuple[str, int]]) -> ToxicityModel:
     if not toxic or not ordinary:
         flat = 30.0 if toxic else -30.0
         return ToxicityModel(b"", b"", np.zeros(width), np.ones(width), np.append(np.zeros(width), flat))
-    pieces = [t[i : i + 64] for t in ordinary for i in range(0, len(t), 64)]
-    try:
-        base = zstandard.train_dictionary(16_000, pieces[:: max(1, len(pieces) // 100_000)], k=32, d=6).as_bytes()[-4000:]
-    except zstandard.ZstdError:  # too little text to train on
-        base = b"".join(pieces)[-4000:]
-    said, said_toxic = _grams(ordinary), _grams(toxic)
+    said, said_toxic = _words(ordinary), _words(toxic)
     model = ToxicityModel(
-        _typical(ordinary, said, said_toxic) + base,
-        _typical(toxic, said_toxic, said) + base,
+        _typical(said, said_toxic),
+        _typical(said_toxic, said),
         np.zeros(width),
         np.ones(width),
         np.zeros(width + 1),
@@ -156,9 +163,10 @@ def train_toxicity(labelled: list[tuple[str, int]]) -> ToxicityModel:
     y = np.array([label for _, label in labelled], float)
     model.centre, model.scale = x.mean(axis=0), x.std(axis=0) + 1e-6
     z = np.column_stack([(x - model.centre) / model.scale, np.ones(len(x))])
+    each = np.where(y == 1, WEIGHT, 1.0)
     for _ in range(30):  # Newton steps with a small ridge
         p = 1 / (1 + np.exp(-np.clip(z @ model.weights, -30, 30)))
-        model.weights = model.weights + np.linalg.solve((z * (p * (1 - p))[:, None]).T @ z + np.eye(width + 1), z.T @ (y - p) - model.weights)
+        model.weights = model.weights + np.linalg.solve((z * (each * p * (1 - p))[:, None]).T @ z + np.eye(width + 1), z.T @ (each * (y - p)) - model.weights)
     return model
 
 

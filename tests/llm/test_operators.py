@@ -113,6 +113,21 @@ def test_toxicity_learns_many_and_short_words():
     assert all(word.encode() in model.toxic for word in insults)
 
 
+def test_toxicity_learns_word_beginnings():
+    """Invented texts; no two toxic words are equal, but most begin alike, and in each language otherwise."""
+    rng = random.Random(12)
+    rows = []
+    for i in range(1200):
+        begins, words = ("grmblf", "alpha beta gamma delta") if i % 2 else ("ñüzqé", "één twee drie vier")
+        said = [rng.choice(words.split()) + "".join(rng.choices("abcdefgh", k=3)) for _ in range(100)]
+        if i % 8 < 2:
+            said[::25] = [begins + "".join(rng.choices("abcdefgh", k=4)) for _ in said[::25]]
+        rows.append((" ".join(said), int(i % 8 < 2)))
+    model = train_toxicity(rows[:900])
+    found = [[model.score(t) >= 0.5 for t, y in rows[900:][part::2] if y == toxic] for part in (0, 1) for toxic in (1, 0)]
+    assert np.mean(found[0]) > 0.85 and np.mean(found[2]) > 0.85 and np.mean(found[1] + found[3]) < 0.05
+
+
 def test_language_is_learnt_from_bytes(spark):
     rng = random.Random(5)
     words = {"de": "der die und nicht über schön", "fr": "le la été où français être", "en": "the and with this which there"}
