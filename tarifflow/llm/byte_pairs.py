@@ -23,10 +23,27 @@ from pyspark.sql import functions as F
 
 #: where texts are cut into words that are encoded one by one (the pattern published with the rank files)
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: words (with the older half, up to twice as many) and pairs of neighbours that a process remembers
-REMEMBERED_WORDS, REMEMBERED_PAIRS = 1 << 18, 1 << 19
-#: longer words are rare and aren't remembered
+#: strings (in each of two halves) and pairs of neighbours that a process remembers
+REMEMBERED, REMEMBERED_PAIRS = 1 << 18, 1 << 18
+#: longer strings are rare and aren't remembered
 LONG = 64
+#: characters whose ids are sent on together
+GROUP = 1 << 20
+
+
+class _Memory:
+    """Answers by string. Once one half is full the other is forgotten, so frequent strings stay."""
+
+    def __init__(self) -> None:
+        self.new: dict[str, list[int]] = {}
+        self.old: dict[str, list[int]] = {}
+
+    def keep(self, key: str, ids: list[int]) -> list[int]:
+        if len(key) <= LONG:
+            if len(self.new) >= REMEMBERED:
+                self.new, self.old = {}, self.new
+            self.new[key] = ids
+        return ids
 
 
 class BytePairs:
@@ -56,8 +73,7 @@ class BytePairs:
         self.fit = lru_cache(REMEMBERED_PAIRS)(self._fit)
         self.shorter = lru_cache(None)(self._shorter)
         self.sizes = [len(self.spelling.get(rank, b"")) for rank in range(max(self.spelling) + 1)]
-        self.known: dict[str, tuple[int, ...]] = {}
-        self.older: dict[str, tuple[int, ...]] = {}
+        self.known = _Memory()
 
     def merge(self, data: bytes, stop: int = 1) -> list[int]:
         """Ranks after merging the neighbours of least rank until none merge or ``stop`` are left; for short strings."""
@@ -130,16 +146,12 @@ class BytePairs:
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a text. Strings of special tokens are ordinary text."""
-        known, out = self.known, []
+        known, out = self.known.new, []
         for word in self.words(text):
             ids = known.get(word)
             if ids is None:
-                ids = self.older.get(word) or tuple(self.encode_word(word.encode()))
-                if len(word) <= LONG:
-                    if len(known) >= REMEMBERED_WORDS:
-                        self.older, self.known = known, {}
-                        known = self.known
-                    known[word] = ids
+                ids = self.known.keep(word, self.known.old.get(word) or self.encode_word(word.encode()))
+                known = self.known.new
             out += ids
         return np.array(out, np.int32)
 
@@ -166,12 +178,19 @@ class RankFile:
         return _vocabulary(self.content, self.split)
 
 
+def _slices(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """Texts in runs of about ``GROUP`` characters, so that only the ids of one run are held at a time."""
+    for texts in batches:
+        for _, part in texts.groupby((texts.str.len().cumsum() // GROUP).to_numpy(), sort=False):
+            yield part
+
+
 def encode_bytes(text: Column, file: RankFile) -> Column:
     """Token ids of a text column; none for a null or empty text."""
 
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
+        for texts in _slices(batches):
             yield texts.map(file.vocabulary.encode)
 
     return encode(F.coalesce(text, F.lit("")))
@@ -186,3 +205,15 @@ def decode_bytes(ids: Column, file: RankFile) -> Column:
             yield rows.map(file.vocabulary.decode, na_action="ignore")
 
     return decode(ids)
+
+
+def encode_and_decode(text: Column, file: RankFile) -> Column:
+    """Struct of a text's token ids and the bytes they spell, made in one pass to prove that nothing is lost."""
+
+    @F.pandas_udf("ids array<int>, decoded binary")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in _slices(batches):
+            ids = texts.map(file.vocabulary.encode)
+            yield pd.DataFrame({"ids": ids, "decoded": ids.map(file.vocabulary.decode)})
+
+    return both(F.coalesce(text, F.lit("")))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tarifflow.llm import labelled
 from tarifflow.llm.byte_dedup import remove_earlier_bytes
-from tarifflow.llm.byte_pairs import RankFile, decode_bytes, encode_bytes
+from tarifflow.llm.byte_pairs import RankFile, encode_and_decode
 from tarifflow.llm.language_id import identify_language, train_language_model
 from tarifflow.llm.mixing import mix_sources
 from tarifflow.llm.neighbours import nearest_neighbours
@@ -97,11 +97,10 @@ def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Byte-level BPE ids of every document and the bytes they spell, as counts and digests."""
-    file = RankFile()
-    ids = _table(spark, folder, "documents").select("doc_id", encode_bytes(F.col("text"), file).alias("ids"))
-    return ids.select(
+    found = _table(spark, folder, "documents").select("doc_id", encode_and_decode(F.col("text"), RankFile()).alias("x")).select("doc_id", "x.*")
+    return found.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(decode_bytes(F.col("ids"), file), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
