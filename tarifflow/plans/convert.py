@@ -12,7 +12,8 @@ from tarifflow import config
 from tarifflow.functions.paths import sibling_csv_path
 from tarifflow.operators.manifest import latest_workbooks, require_countries
 from tarifflow.operators.workbooks import csv_lines, date_rejects, decode_workbook_rows, normalize_workbook_dates
-from tarifflow.session import run_token
+from tarifflow.session import new_run_folder, write_text_file
+from tarifflow.sources.tables import publish_layer
 
 
 #: unreadable dates that the error of a strict conversion names; the run's table has all of them
@@ -28,7 +29,7 @@ class Conversion:
     report: DataFrame  # feed_country, source_key, target_key, rows
     lines: DataFrame  # target_key, line_no, line: the exact text written
     rejects: DataFrame  # object_key, row_index, column_name, text: dates that became NULL
-    folder: str | None  # run folder holding the written files
+    folder: str | None  # folder of this run's tables: lines, report, rejects
 
 
 def converted_lines(
@@ -37,8 +38,12 @@ def converted_lines(
     workbooks: DataFrame,
     countries: Sequence[str] = config.CONVERT_COUNTRIES,
     allow_missing: bool = False,
+    work_root: str | None = None,
 ) -> Conversion:
-    """The CSV lines and report of converting each country's newest workbook."""
+    """The CSV lines and report of converting each country's newest workbook.
+
+    With ``work_root`` the decoded rows are stored there, so that lines, report and rejects share them.
+    """
     chosen = latest_workbooks(manifest, countries)
     rows = chosen.collect()
     if not allow_missing:
@@ -49,6 +54,8 @@ def converted_lines(
     )
     mine = cells.join(picked.select("object_key"), "object_key", "left_semi")
     decoded, headers = decode_workbook_rows(mine, workbooks)
+    if work_root:
+        decoded, headers = (spark.read.parquet(publish_layer(spark, df, f"{work_root}/{name}")) for df, name in ((decoded, "decoded"), (headers, "headers")))
     normal, _ = normalize_workbook_dates(decoded)
     lines = csv_lines(normal, headers).join(
         picked.select("object_key", sibling_csv_path(F.col("object_key")).alias("target_key")), "object_key"
@@ -64,40 +71,26 @@ def converted_lines(
 
 
 def write_conversions(spark: SparkSession, conv: Conversion, landing_root: str, strict: bool = False) -> Conversion:
-    """Write each converted CSV as a text file at ``<run folder>/<target_key>``.
-
-    Every run writes into a new folder under ``landing_root``; the newest run
-    supersedes earlier ones, so an earlier file of the same key is replaced
-    without deleting anything. Lines go out in line order within each file.
-    Dates that became NULL are listed in ``_rejects`` of the run folder. With
-    ``strict``, workbooks that have any get no file, and the call fails once
-    the others are written.
+    """Write each converted CSV as a file at ``<landing_root>/<target_key>``, in place of an earlier one.
+
+    Lines, report and rejects are stored in a folder of this run, so that the files and every later step
+    reuse them. Dates that became NULL are listed in its ``rejects``. With ``strict``, workbooks that have
+    any get no file, and the call fails once the others are written.
     """
-    folder = f"{landing_root.rstrip('/')}/run={run_token()}"
-    # The decoded lines are written once as a table and read back, so the
-    # files below and every later step reuse them instead of decoding again.
-    conv.lines.write.mode("errorifexists").parquet(f"{folder}/_lines")
-    lines = spark.read.parquet(f"{folder}/_lines")
-    conv.report.write.mode("errorifexists").parquet(f"{folder}/_report")
-    report = spark.read.parquet(f"{folder}/_report")
-    conv.rejects.write.mode("errorifexists").parquet(f"{folder}/_rejects")
-    rejects = spark.read.parquet(f"{folder}/_rejects")
+    folder = new_run_folder(spark, "conversions")
+    tables = []
+    for name, df in (("lines", conv.lines), ("report", conv.report), ("rejects", conv.rejects)):
+        df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+        tables.append(spark.read.parquet(f"{folder}/{name}"))
+    lines, report, rejects = tables
     refused = {r["object_key"] for r in rejects.select("object_key").distinct().collect()} if strict else set()
     targets = [r["target_key"] for r in report.collect() if r["source_key"] not in refused]
     for key in targets:
-        (
-            lines.where(F.col("target_key") == key)
-            .repartitionByRange("line_no")
-            .sortWithinPartitions("line_no")
-            .select("line")
-            .write.mode("errorifexists")
-            .option("lineSep", "\n")
-            .text(f"{folder}/{key}")
-        )
+        write_text_file(spark, lines.where(F.col("target_key") == key), f"{landing_root.rstrip('/')}/{key}")
     if refused:
         first = rejects.orderBy("object_key", "row_index", "column_name").limit(NAMED_REJECTS).collect()
         named = "; ".join(f"{r['object_key']}, row {r['row_index']}, {r['column_name']}: {r['text']!r}" for r in first)
-        raise UnreadableDates(f"unreadable dates (all are in {folder}/_rejects): {named}")
+        raise UnreadableDates(f"unreadable dates (all are in {folder}/rejects): {named}")
     return Conversion(report, lines, rejects, folder)
 
 

@@ -19,7 +19,7 @@ from tarifflow.operators import audit as audit_ops
 from tarifflow.operators import history as history_ops
 from tarifflow.operators import listing_reports, quality, reports, workbook_reports
 from tarifflow.operators import requests as requests_ops
-from tarifflow.operators import suppliers, timelines
+from tarifflow.operators import repair, replay, suppliers, timelines
 from tarifflow.operators import workbooks as workbook_ops
 from tarifflow.plans import convert, incremental, refresh
 from tarifflow.operators.csv_records import csv_records, split_headers, with_header
@@ -262,9 +262,9 @@ def _history(spark: SparkSession, folder: str) -> DataFrame:
     return _history_parts(spark, folder)[-1]
 
 
-def _stored_history(spark: SparkSession, folder: str):
+def _stored_history(spark: SparkSession, folder: str, keep_raw: tuple[str, ...] = ()):
     """The history written once and read back, for jobs that pass over it repeatedly."""
-    land, deliveries, headers, records, hist = _history_parts(spark, folder)
+    land, deliveries, headers, records, hist = _history_parts(spark, folder, keep_raw)
     path = publish_layer(spark, hist, workspace(spark, "tables", "history"))
     return land, spark.read.parquet(path)
 
@@ -412,6 +412,21 @@ def audit_request_batch(spark: SparkSession, folder: str) -> DataFrame:
     return requests_ops.answer_requests(eff, requests_ops.end_date_counts(rows))
 
 
+def replay_daily_refreshes(spark: SparkSession, folder: str) -> DataFrame:
+    """The verdict of a refresh and audit on every day of the calendar, with what had arrived by then."""
+    land = landing(spark, folder)
+    return replay.replay_daily_refreshes(
+        land.manifest, land.lines, land.directory, config.CALENDAR_FIRST, config.CALENDAR_LAST, config.LOAD_COUNTRIES
+    )
+
+
+def repair_history_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivery history republished with the codes that exact matching missed."""
+    land, hist = _stored_history(spark, folder, keep_raw=("pais",))
+    fixed = repair.repair_codes(hist, suppliers.supplier_name_clusters(hist, land.directory))
+    return spark.read.parquet(publish_layer(spark, fixed, workspace(spark, "tables", "repaired_history")))
+
+
 # --- incremental tables ----------------------------------------------------------
 
 
@@ -515,7 +530,7 @@ def converted_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
 def convert_latest_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Convert each default country's newest workbook; report what was written."""
     land = landing(spark, folder)
-    conv = convert.converted_lines(land.manifest.where("listed"), land.cells, land.workbooks)
+    conv = convert.converted_lines(land.manifest.where("listed"), land.cells, land.workbooks, work_root=new_run_folder(spark, "conversions"))
     done = convert.write_conversions(spark, conv, workspace(spark, "converted"))
     return done.report
 

@@ -13,7 +13,7 @@ from tarifflow.functions.paths import manifest_columns
 from tarifflow.plans.audit import AuditResult, expiry_audit
 from tarifflow.plans.build import BuildResult, build_rate_tables
 from tarifflow.plans.convert import Conversion, converted_lines, converted_objects, merge_landing, write_conversions
-from tarifflow.session import run_token
+from tarifflow.session import new_run_folder, run_token
 from tarifflow.sources.tables import register_table
 
 STEPS = ("convert", "build", "register", "audit")
@@ -69,8 +69,9 @@ def full_refresh(
     and a rerun ends in the state of one clean run.
     """
     manifest = manifest_columns(objects).where("listed")
+    decoded = new_run_folder(spark, "conversions")
     conv = write_conversions(
-        spark, converted_lines(manifest, cells, workbooks, convert_countries), paths.converted
+        spark, converted_lines(manifest, cells, workbooks, convert_countries, work_root=decoded), paths.converted
     )
     new_objects, new_lines = converted_objects(conv, _dt.datetime.now())
     all_objects, all_lines = merge_landing(objects, lines, new_objects, new_lines)

@@ -10,7 +10,7 @@ import tempfile
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -84,3 +84,31 @@ def refuse_overlap(spark: SparkSession, outputs: list[str], inputs: list[str]) -
         for i in qin:
             if q == i or q.startswith(i + "/") or i.startswith(q + "/"):
                 raise ValueError(f"output path {out} overlaps input path {i}")
+
+
+def rename_over(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file to ``target`` in one step, in place of a file that is there."""
+    jvm = spark.sparkContext._jvm
+    fs, path = _jvm_path(spark, target)
+    kind = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(kind, 1)
+    options[0] = kind.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(jvm.org.apache.hadoop.fs.Path(source)), fs.makeQualified(path), options)
+
+
+def write_text_file(spark: SparkSession, lines: DataFrame, target: str) -> None:
+    """Write the column ``line``, ordered by ``line_no``, as one text file at exactly ``target``.
+
+    The file is finished under a hidden name beside it and then takes its place, so readers find the old
+    or the new one. A folder of that name is kept under a hidden name.
+    """
+    folder, _, name = target.rpartition("/")
+    staging = f"{folder}/.{name}.{run_token()}"
+    lines.repartition(1).sortWithinPartitions("line_no").select("line").write.mode("errorifexists").option("lineSep", "\n").text(staging)
+    part = next(c for c in list_children(spark, staging) if c.startswith("part-"))
+    fs, path = _jvm_path(spark, target)
+    if fs.exists(path) and fs.getFileStatus(path).isDirectory():
+        fs.rename(path, _jvm_path(spark, f"{folder}/.{name}.replaced-{run_token()}")[1])
+    rename_over(spark, f"{staging}/{part}", target)
+    fs.delete(_jvm_path(spark, staging)[1], True)

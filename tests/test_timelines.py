@@ -96,4 +96,4 @@ def test_unreadable_dates_are_listed_and_refused_in_strict_mode(spark, tmp_path)
     lines = spark.createDataFrame([("a.csv", 1, "h"), ("b.csv", 1, "h")], "target_key string, line_no long, line string")
     with pytest.raises(UnreadableDates, match="b.xlsx, row 1, inicio_tarifa: '2024-02-30'"):
         write_conversions(spark, Conversion(report, lines, rejects, None), str(tmp_path), strict=True)
-    assert [p.name for p in tmp_path.glob("run=*/*.csv")] == ["a.csv"]
+    assert [p.name for p in tmp_path.glob("*.csv")] == ["a.csv"]
