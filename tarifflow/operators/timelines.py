@@ -7,6 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarifflow import config
 from tarifflow.functions.prices import price_number
 
 TARIFF = ("feed_country", "SPLY_NM_FULL", "RT", "TP_CHRG", "CNSMPT")
@@ -78,3 +79,27 @@ def monthly_price_index(timeline: DataFrame, first: _dt.date, last: _dt.date) ->
     return by_month.select(
         *groups, "month", "tariff_days", "avg_kwh", F.when(mean_before != 0, F.col("avg_kwh") / mean_before).alias("ratio")
     )
+
+
+def coverage_gaps(history: DataFrame, last: _dt.date) -> DataFrame:
+    """Periods up to ``last`` in which a known tariff has no version in force, from its first day on.
+
+    ``history`` has repaired codes. Rows without both dates or a known supplier are left out. Versions with
+    equal dates are merged before a tariff's periods are put in order, so repeats cost nothing there.
+    """
+    key = ["feed_country", "SPLY_NM", "RT", "TP_CHRG", "CNSMPT"]
+    start, end = F.col("INV_PBL_RT_START"), F.col("INV_PBL_RT_END")
+    periods = (
+        history.where((start < end) & (F.col("SPLY_NM") != config.UNKNOWN_SUPPLIER) & (start <= F.lit(last)))
+        .groupBy(*key, start.alias("start"))
+        .agg(F.max(end).alias("end"))
+    )
+    order = Window.partitionBy(*key).orderBy("start")
+    after_last = F.date_add(F.lit(last), 1)
+    gaps = periods.select(
+        *key,
+        F.max("end").over(order).alias("gap_from"),
+        F.coalesce(F.lead("start").over(order), after_last).alias("gap_to"),
+        F.lead("start").over(order).isNull().alias("still_open"),
+    )
+    return gaps.where("gap_from < gap_to")

@@ -19,7 +19,7 @@ from tarifflow.operators import audit as audit_ops
 from tarifflow.operators import history as history_ops
 from tarifflow.operators import listing_reports, quality, reports, workbook_reports
 from tarifflow.operators import requests as requests_ops
-from tarifflow.operators import repair, replay, suppliers, timelines
+from tarifflow.operators import full_history, repair, replay, suppliers, timelines
 from tarifflow.operators import workbooks as workbook_ops
 from tarifflow.plans import convert, incremental, refresh
 from tarifflow.operators.csv_records import csv_records, split_headers, with_header
@@ -32,12 +32,15 @@ from tarifflow.plans.audit import expiry_audit as run_audit
 from tarifflow.plans.build import BuildResult, build_rate_tables as run_build, choose_latest
 from tarifflow.session import new_run_folder, run_token, workspace
 from tarifflow.sources.landing import landing, read_table
-from tarifflow.sources.tables import export_csv, publish_layer, read_export_csv, read_layer, register_table
+from tarifflow.sources.tables import export_csv, publish_layer, read_export_csv, read_layer, register_table, restore_version
 from tarifflow.streaming import jobs as streaming
 
 # Audit date of the reports that take one and have no natural default.
 REPORT_AS_OF = config.CALENDAR_LAST
 
+# Name that shows a chosen version of the standardized table.
+VERSIONED_TABLE = f"{config.DEFAULT_TABLE_NAME}_versions"
+
 
 def _build(spark: SparkSession, folder: str) -> BuildResult:
     land = landing(spark, folder)
@@ -427,6 +430,31 @@ def repair_history_codes(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(publish_layer(spark, fixed, workspace(spark, "tables", "repaired_history")))
 
 
+def complete_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivery history with every workbook that has no CSV delivery of its own; writes the table."""
+    land = landing(spark, folder)
+    hist = full_history.complete_history(land.manifest, land.lines, land.cells, land.workbooks, land.directory)
+    return spark.read.parquet(publish_layer(spark, hist, workspace(spark, "tables", "complete_history")))
+
+
+def tariff_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods without a version in force, for every tariff known by the end of the calendar."""
+    return timelines.coverage_gaps(repair_history_codes(spark, folder), config.CALENDAR_LAST)
+
+
+def restore_earlier_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the table as of mid-2024 and as of now, then go back to the earlier version."""
+    land = landing(spark, folder)
+    base = new_run_folder(spark, "versions")
+    early = land.manifest.where(F.col("last_modified") < F.lit("2024-07-01").cast(land.manifest.schema["last_modified"].dataType))
+    built = [
+        run_build(spark, m, land.lines, land.directory, f"{base}/raw", f"{base}/standardized", allow_missing=True, input_paths=[folder])
+        for m in (early, land.manifest)
+    ]
+    register_table(spark, VERSIONED_TABLE, built[-1].std_path)
+    return restore_version(spark, VERSIONED_TABLE, f"{base}/standardized", built[0].std_path)
+
+
 # --- incremental tables ----------------------------------------------------------
 
 

@@ -50,6 +50,9 @@ def replace_country_partitions(rows: DataFrame, path: str) -> None:
 
 # --- incremental history -------------------------------------------------------
 
+#: so many keys of new deliveries at most are written into the scan's filter
+PUSHED_KEYS = 1000
+
 STATE_SCHEMA = "source_key string, etag string, run string"
 
 
@@ -96,7 +99,13 @@ def incremental_history_load(
     kept = state.join(current, ["source_key", "etag"], "left_semi")
     token = run_token()
     fresh_deliveries = cands.join(fresh.select(F.col("source_key").alias("object_key")), "object_key", "left_semi")
-    headers, data = split_headers(csv_records(lines_of(lines, fresh_deliveries)))
+    # a usual run has few new deliveries: their keys then reach the scan, which skips the rest
+    keys = [r["source_key"] for r in fresh.select("source_key").limit(PUSHED_KEYS + 1).collect()]
+    if len(keys) <= PUSHED_KEYS:
+        mine = lines.where(F.col("object_key").isin(keys))
+    else:
+        mine = lines_of(lines, fresh_deliveries)
+    headers, data = split_headers(csv_records(mine))
     rows = standardize_history(fresh_deliveries, with_header(data, headers), directory).withColumn("run", F.lit(token))
     rows.write.mode("errorifexists").parquet(f"{state_root}/data/run={token}")
     new_state = kept.unionByName(fresh.withColumn("run", F.lit(token)))

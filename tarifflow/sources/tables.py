@@ -54,15 +54,28 @@ def read_layer(spark: SparkSession, root: str) -> DataFrame:
 def register_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Make the Parquet files at ``path`` queryable as ``name``.
 
-    Any earlier registration is replaced, so the name shows exactly the
-    columns of the files now registered. Column names resolve
-    case-insensitively, as Spark SQL does by default.
+    The name is a view that is pointed at the new files in one step: readers
+    always find one whole version, with exactly the columns of its files.
+    Column names resolve case-insensitively, as Spark SQL does by default.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source="parquet")
+    query = f"SELECT * FROM parquet.`{path.replace('`', '``')}`"
+    exists = spark.catalog.tableExists(name)
+    if exists and spark.catalog.getTable(name).tableType != "VIEW":
+        raise ValueError(f"{name} is a table that this library didn't register")
+    spark.sql(f"ALTER VIEW {name} AS {query}" if exists else f"CREATE VIEW {name} AS {query}")
     return spark.table(name)
 
 
+def restore_version(spark: SparkSession, name: str, root: str, version: str) -> DataFrame:
+    """Point a registered name at an earlier (or later) committed version of the layer at ``root``.
+
+    ``committed_versions`` lists what there is. Nothing is rebuilt, so it works without the deliveries.
+    """
+    if version not in committed_versions(spark, root):
+        raise LookupError(f"{version} is no committed version of {root}")
+    return register_table(spark, name, version)
+
+
 def read_table_by_name(spark: SparkSession, name: str) -> DataFrame:
     """All columns of a registered table; a missing table is an error."""
     if not spark.catalog.tableExists(name):

@@ -99,9 +99,10 @@ def stream_history_ingest(
     """Append each delivery's standardized records once all its lines arrived.
 
     A delivery is complete when the bytes of its arrived lines (plus line
-    feeds) reach the listed size. Per batch only byte counts per object are
-    added up; completed deliveries are parsed from the staged lines once and
-    appended. Returns the folder of the history batches.
+    feeds) reach the listed size. A line that is sent again counts once, so a
+    retried upload doesn't look complete too early. Completed deliveries are
+    parsed from the staged lines once and appended. Returns the folder of the
+    history batches.
     """
     staged_root, bytes_root = f"{work}/lines", f"{work}/bytes"
     done_root, out_root = f"{work}/emitted", f"{work}/history"
@@ -110,17 +111,19 @@ def stream_history_ingest(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{staged_root}/batch={batch_id}")
-        batch.groupBy("object_key").agg(
-            F.sum(F.octet_length("line") + 1).alias("bytes")
-        ).write.mode("overwrite").parquet(f"{bytes_root}/batch={batch_id}")
-        seen = _read_batches(spark, bytes_root, "object_key string, bytes long").groupBy("object_key").agg(
-            F.sum("bytes").alias("bytes")
-        )
+        sizes = batch.select("object_key", "line_no", (F.octet_length("line") + 1).alias("bytes"))
+        sizes.write.mode("overwrite").parquet(f"{bytes_root}/batch={batch_id}")
         done = _read_batches(spark, done_root, "object_key string", before=batch_id)
+        seen = (
+            _read_batches(spark, bytes_root, "object_key string, line_no long, bytes int")
+            .join(done, "object_key", "left_anti")
+            .dropDuplicates(["object_key", "line_no"])
+            .groupBy("object_key")
+            .agg(F.sum("bytes").alias("bytes"))
+        )
         complete = (
             deliveries.join(seen, "object_key")
             .where(F.col("bytes") >= F.col("size_bytes"))
-            .join(done, "object_key", "left_anti")
         )
         complete.select("object_key").write.mode("overwrite").parquet(f"{work}/complete/batch={batch_id}")
         keys = spark.read.schema("object_key string").parquet(f"{work}/complete/batch={batch_id}")
