@@ -25,8 +25,9 @@ WINDOW = 16
 SHARED = 6
 #: lengths of telling strings, with the space before them, and how often they occur at least
 SHORTEST, LONGEST, LEAST = 4, 24, 8
-#: weight of a toxic text in the calibration against that of an ordinary one, as missing it is worse
-WEIGHT = 3.0
+#: weight of all toxic texts together in the calibration against that of all ordinary ones, however many
+#: there are of each, so that the threshold doesn't depend on how the texts were sampled
+WEIGHT = 0.35
 #: begins every window and ends both dictionaries, so that compression pays for every window; no text holds it
 OPENING = bytes(range(128, 152))
 
@@ -90,6 +91,8 @@ def _typical(own: dict[bytes, int], other: dict[bytes, int]) -> bytes:
         then = [x for x in longer.get(s, []) if often[x] >= 0.3 * often[s]]
         if sum(often[x] for x in then) >= 0.7 * often[s]:
             open_ += then
+        elif len(s) <= SHARED and s in longer:  # too short to count by itself
+            open_ += longer[s]
         else:
             found[s] = often[s]
     return b"".join(sorted(found, key=lambda s: (found[s], s)))
@@ -163,7 +166,7 @@ def train_toxicity(labelled: list[tuple[str, int]]) -> ToxicityModel:
     y = np.array([label for _, label in labelled], float)
     model.centre, model.scale = x.mean(axis=0), x.std(axis=0) + 1e-6
     z = np.column_stack([(x - model.centre) / model.scale, np.ones(len(x))])
-    each = np.where(y == 1, WEIGHT, 1.0)
+    each = np.where(y == 1, WEIGHT * len(ordinary) / len(toxic), 1.0)
     for _ in range(30):  # Newton steps with a small ridge
         p = 1 / (1 + np.exp(-np.clip(z @ model.weights, -30, 30)))
         model.weights = model.weights + np.linalg.solve((z * (each * p * (1 - p))[:, None]).T @ z + np.eye(width + 1), z.T @ (each * (y - p)) - model.weights)
