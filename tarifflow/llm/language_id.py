@@ -90,10 +90,13 @@ def _log_softmax(x: np.ndarray) -> np.ndarray:
 
 
 def train_language_model(labelled: list[tuple[str, str]], epochs: int = 6, per_text: int = 8, seed: int = 5) -> LanguageModel:
-    """Fit the network on texts with known language, ``per_text`` windows of each, by Adam."""
+    """Fit the network on texts with known language, ``per_text`` windows of each, by Adam.
+
+    Without such texts the model knows no language.
+    """
     languages = sorted({y for _, y in labelled})
     if not languages:
-        raise ValueError("no labelled texts to learn languages from")
+        return LanguageModel([], [], np.zeros((0, 0), np.float32), np.zeros(0, np.float32))
     rng = np.random.default_rng(seed)
     rows, target = [], []
     for text, language in labelled:
@@ -139,11 +142,15 @@ def train_language_model(labelled: list[tuple[str, str]], epochs: int = 6, per_t
 def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text", lang_col: str = "lang_pred", score_col: str = "score") -> DataFrame:
     """Add the predicted language and its probability to every document.
 
-    A text that is null or has no letter gets ``und`` with score 0. All windows of a text count.
+    A text that is null or has no letter gets ``und`` with score 0, and so does
+    every text if the model knows no language. All windows of a text count.
     """
     if {lang_col, score_col, "_guess"} & set(docs.columns):
         raise ValueError(f"choose other names than {lang_col}, {score_col}: the input has them")
 
+    if not model.languages:
+        return docs.select("*", F.lit("und").alias(lang_col), F.lit(0.0).alias(score_col))
+
     @F.pandas_udf("language string, score double")
     def guess(texts):
         import pandas as pd

@@ -137,6 +137,12 @@ def test_language_is_learnt_from_bytes(spark):
     assert identify_language(docs, model).where("lang != lang_pred").count() == 0
 
 
+def test_no_language_is_found_where_none_was_learnt(spark):
+    docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
+    for rows in (docs, docs.where("false")):
+        assert [tuple(r)[2:] for r in identify_language(rows, train_language_model([])).collect()] == [("und", 0.0)] * rows.count()
+
+
 def test_fingerprints_follow_edits(spark):
     rng = random.Random(6)
     texts = [_text(rng, 300) for _ in range(20)]
