@@ -19,9 +19,9 @@ from tarifflow.operators import audit as audit_ops
 from tarifflow.operators import history as history_ops
 from tarifflow.operators import listing_reports, quality, reports, workbook_reports
 from tarifflow.operators import requests as requests_ops
-from tarifflow.operators import full_history, repair, replay, suppliers, timelines
+from tarifflow.operators import full_history, repair, replay, restatements, suppliers, timelines
 from tarifflow.operators import workbooks as workbook_ops
-from tarifflow.plans import convert, incremental, refresh
+from tarifflow.plans import convert, incremental, refresh, upsert
 from tarifflow.operators.csv_records import csv_records, split_headers, with_header
 from tarifflow.operators.csv_records import parse_delivery_csv as parse_lines
 from tarifflow.operators.manifest import landing_manifest as manifest_of
@@ -272,6 +272,12 @@ def _stored_history(spark: SparkSession, folder: str, keep_raw: tuple[str, ...]
     return land, spark.read.parquet(path)
 
 
+def _first_half(manifest: DataFrame) -> DataFrame:
+    """Objects that arrived up to the median arrival."""
+    arrival = F.unix_micros(F.col("last_modified").cast("timestamp"))
+    return manifest.where(arrival <= F.lit(manifest.agg(F.percentile_approx(arrival, 0.5)).first()[0]))
+
+
 def standardize_all_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Standardize every CSV delivery ever received into the history table."""
     hist = _history(spark, folder)
@@ -280,10 +286,11 @@ def standardize_all_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_tariffs(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest row of every tariff key across all deliveries, upserted by key."""
-    cur = history_ops.current_tariffs(_history(spark, folder))
-    path = publish_layer(spark, cur, workspace(spark, "tables", "current"))
-    return spark.read.parquet(path)
+    """The latest row of every tariff key: the first half of the deliveries, then the others merged in by key."""
+    land = landing(spark, folder)
+    state = new_run_folder(spark, "tables", "current")
+    upsert.upsert_current_tariffs(spark, _first_half(land.manifest), land.lines, land.directory, state)
+    return upsert.upsert_current_tariffs(spark, land.manifest, land.lines, land.directory, state)
 
 
 def tariff_versions(spark: SparkSession, folder: str) -> DataFrame:
@@ -316,6 +323,13 @@ def monthly_price_index(spark: SparkSession, folder: str) -> DataFrame:
     return timelines.monthly_price_index(timeline, _dt.date(2023, 1, 1), _dt.date(2024, 12, 1))
 
 
+def price_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Energy prices of past days that a later delivery changed."""
+    land, _, _, _, hist = _history_parts(spark, folder)
+    arrivals = land.manifest.select(F.col("object_key").alias("source_key"), F.to_date("last_modified").alias("arrived"))
+    return restatements.price_restatements(hist, arrivals)
+
+
 def header_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each delivery's header against the expected column list."""
     _, deliveries, headers, _, _ = _history_parts(spark, folder)
@@ -477,9 +491,7 @@ def incremental_history_load(spark: SparkSession, folder: str) -> DataFrame:
     land = landing(spark, folder)
     m = land.manifest.where("listed")
     state = new_run_folder(spark, "state", "history")
-    cut = m.agg(F.percentile_approx(F.unix_micros(F.col("last_modified").cast("timestamp")), 0.5)).collect()[0][0]
-    early = m.where(F.unix_micros(F.col("last_modified").cast("timestamp")) <= F.lit(cut))
-    incremental.incremental_history_load(spark, early, land.lines, land.directory, state)
+    incremental.incremental_history_load(spark, _first_half(m), land.lines, land.directory, state)
     return incremental.incremental_history_load(spark, m, land.lines, land.directory, state)
 
 
