@@ -10,7 +10,9 @@ reads as if it stood alone.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -57,13 +59,16 @@ class _Tree:
             above = self.turns[self.path[-1][1]] if self.path else None
             start, end = self.size, self.size + len(formatted)
             learnt = role == "assistant"
+            attends = list(above["attends"]) if above else []
+            # a turn right behind its parent lengthens the interval, so only branches add one
+            first = attends.pop()["start"] if attends and attends[-1]["end"] == start else start
             self.turns.append({
                 "start": start,
                 "end": end,
                 "position": above["position"] + above["end"] - above["start"] if above else 0,
                 "loss_start": start + a if learnt else start,
                 "loss_end": start + b if learnt else start,
-                "attends": [*(above["attends"] if above else []), {"start": start, "end": end}],
+                "attends": [*attends, {"start": first, "end": end}],
             })
             self.path.append(((role, text), len(self.turns) - 1))
             self.parts.append(formatted)
@@ -115,12 +120,12 @@ def read_trees(trees: DataFrame) -> DataFrame:
         for frame in batches:
             out = []
             for tokens, turns, ends in zip(frame["tokens"], frame["turns"], frame["conversations"], strict=True):
-                by_start = {t["start"]: t for t in turns}
+                starts = [t["start"] for t in turns]
                 for end in ends:
                     spans = turns[end["last_turn"]]["attends"] if end["last_turn"] >= 0 else []
                     said, learnt = [], []
-                    for span in spans:
-                        t = by_start[span["start"]]
+                    places = (range(bisect_left(starts, s["start"]), bisect_left(starts, s["end"])) for s in spans)
+                    for t in map(turns.__getitem__, chain.from_iterable(places)):
                         role, _, text = tokens[t["start"] + len(START) : t["end"] - len(STOP)].partition("\n")
                         said.append({"role": unescape(role), "text": unescape(text)})
                         learnt.append(unescape(tokens[t["loss_start"] : t["loss_end"]]))

@@ -225,3 +225,21 @@ def test_unigram_pieces_match_the_library(tmp_path):
 @pytest.mark.parametrize("operator", [near_duplicates, mix_sources])
 def test_empty_tables(spark, operator):
     assert operator(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
+
+
+def test_attention_intervals_grow_with_branches_not_with_turns(spark):
+    # Made-up chats: one of 10,000 turns, and two that leave it after its second and fifth turn.
+    turns = [("user" if n % 2 else "assistant", f"turn {n}") for n in range(10_000)]
+    chats = {1: turns, 2: [*turns[:2], ("user", "other")], 3: [*turns[:5], ("assistant", "")]}
+    rows = [(c, n, *t) for c, said in chats.items() for n, t in enumerate(said)]
+    trees = conversation_trees(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string").coalesce(1), 1 << 30)
+    trees = trees.coalesce(1).cache()
+    read = {r.conv_id: [tuple(t) for t in r.turns] for r in read_trees(trees).collect()}
+    assert read == chats
+    for tree in trees.collect():
+        by_start = {t.start: t for t in tree.turns}
+        for turn in tree.turns:
+            assert len(turn.attends) <= len(chats)
+            assert turn.attends[-1].end == turn.end
+            assert sum(a.end - a.start for a in turn.attends) == turn.position + turn.end - turn.start
+            assert all(a.start in by_start for a in turn.attends)
