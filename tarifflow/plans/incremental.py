@@ -56,7 +56,7 @@ PUSHED_KEYS = 1000
 STATE_SCHEMA = "source_key string, etag string, run string"
 
 
-def _read_state(spark: SparkSession, state_root: str) -> DataFrame:
+def read_state(spark: SparkSession, state_root: str) -> DataFrame:
     v = current_version(spark, f"{state_root}/loaded")
     if v is None:
         return spark.createDataFrame([], STATE_SCHEMA)
@@ -70,7 +70,7 @@ def read_history(spark: SparkSession, state_root: str) -> DataFrame | None:
     the run that loaded its current rows. Rows of reloaded or vanished
     deliveries stay on storage but are never read back.
     """
-    state = _read_state(spark, state_root)
+    state = read_state(spark, state_root)
     runs = sorted({r["run"] for r in state.select("run").distinct().collect()})
     if not runs:
         return None
@@ -93,7 +93,7 @@ def incremental_history_load(
     reaches the same table as a full rebuild.
     """
     cands = csv_candidates(manifest)
-    state = _read_state(spark, state_root)
+    state = read_state(spark, state_root)
     current = cands.select(F.col("object_key").alias("source_key"), "etag")
     fresh = current.join(state, ["source_key", "etag"], "left_anti")
     kept = state.join(current, ["source_key", "etag"], "left_semi")
