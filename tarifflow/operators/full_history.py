@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarifflow.functions.paths import sibling_csv_path
-from tarifflow.operators.csv_records import csv_records, lines_of, split_headers, with_header
+from tarifflow.operators.csv_records import headers_and_data, lines_of, with_header
 from tarifflow.operators.history import standardize_history
 from tarifflow.operators.manifest import csv_candidates
 from tarifflow.operators.workbooks import csv_lines, decode_workbook_rows, normalize_workbook_dates
+from tarifflow.session import new_run_folder
+from tarifflow.sources.tables import publish_layer
 
 
 def workbook_deliveries(manifest: DataFrame) -> DataFrame:
@@ -25,10 +27,13 @@ def complete_history(manifest: DataFrame, lines: DataFrame, cells: DataFrame, wo
     """Every CSV and workbook delivery, standardized, one row per record.
 
     A workbook passes through the text that conversion would write for it, so its records are those
-    that it would have had as a CSV delivery; source_key stays the workbook's key.
+    that it would have had as a CSV delivery; source_key stays the workbook's key. That text is stored, as
+    parsing reads its lines more than once.
     """
+    spark = lines.sparkSession
     csvs, books = csv_candidates(manifest), workbook_deliveries(manifest)
     rows, headers = decode_workbook_rows(cells.join(books.select("object_key"), "object_key", "left_semi"), workbooks)
     written = csv_lines(normalize_workbook_dates(rows)[0], headers)
-    names, data = split_headers(csv_records(lines_of(lines, csvs).select("object_key", "line_no", "line").unionByName(written)))
+    written = spark.read.parquet(publish_layer(spark, written, new_run_folder(spark, "workbook_lines")))
+    names, data = headers_and_data(lines_of(lines, csvs).select("object_key", "line_no", "line").unionByName(written))
     return standardize_history(csvs.unionByName(books), with_header(data, names), directory)

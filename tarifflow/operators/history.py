@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tarifflow import config
 from tarifflow.functions.prices import price_number
-from tarifflow.operators.csv_records import csv_records, lines_of, split_headers, with_header
+from tarifflow.operators.csv_records import headers_and_data, lines_of, same_key, with_header
 from tarifflow.operators.manifest import csv_candidates
 from tarifflow.operators.standardize import standardize_fields
 
@@ -31,7 +31,7 @@ def delivery_records(manifest: DataFrame, lines: DataFrame) -> tuple[DataFrame,
     fields plus the raw values and structure details.
     """
     deliveries = csv_candidates(manifest)
-    headers, data = split_headers(csv_records(lines_of(lines, deliveries)))
+    headers, data = headers_and_data(lines_of(lines, deliveries))
     return deliveries, headers, with_header(data, headers)
 
 
@@ -39,12 +39,8 @@ def standardize_history(
     deliveries: DataFrame, records: DataFrame, directory: DataFrame, keep_raw: tuple[str, ...] = ()
 ) -> DataFrame:
     """Standardize each delivery's records alone, tagged with their delivery."""
-    tagged = records.join(
-        deliveries.select(
-            F.col("object_key"), "feed_country", F.col("name_date").alias("snapshot_date")
-        ),
-        "object_key",
-    ).withColumnRenamed("object_key", "source_key")
+    listed = deliveries.select(F.col("object_key").alias("source_key"), "feed_country", F.col("name_date").alias("snapshot_date"))
+    tagged = records.join(F.broadcast(listed), same_key(F.col("object_key"), F.col("source_key")))
     std = standardize_fields(tagged, directory, keep=HISTORY_FRONT, keep_raw=keep_raw)
     return std.select(*HISTORY_COLUMNS, *[f"raw_{s}" for s in keep_raw])
 

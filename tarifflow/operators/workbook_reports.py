@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarifflow.functions.paths import manifest_columns, sibling_csv_path
-from tarifflow.operators.csv_records import csv_records, lines_of, split_headers, with_header
+from tarifflow.operators.csv_records import headers_and_data, lines_of, with_header
 from tarifflow.operators.workbooks import csv_lines, decode_workbook_rows, normalize_workbook_dates
 
 
@@ -40,7 +40,7 @@ def cell_errors(cells: DataFrame) -> DataFrame:
 
 
 def _records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    headers, data = split_headers(csv_records(lines))
+    headers, data = headers_and_data(lines)
     recs = with_header(data, headers).select(
         "object_key", F.to_json(F.array_sort(F.map_entries("fields"))).alias("rec")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarifflow import config
-from tarifflow.operators.csv_records import csv_records, split_headers, with_header
+from tarifflow.operators.csv_records import headers_and_data, with_header
 from tarifflow.operators.manifest import latest_snapshots, require_countries, skipped_csv_names
 from tarifflow.operators.standardize import standardize_rows, union_by_name
 from tarifflow.session import refuse_overlap
@@ -54,7 +54,7 @@ def choose_latest(
         log.warning("skipped delivery with unreadable name date: %s", s["object_key"])
     keys = [r["object_key"] for r in rows]
     # A handful of keys: an IN filter reaches the Parquet scan directly.
-    headers_df, data = split_headers(csv_records(lines.where(F.col("object_key").isin(keys))))
+    headers_df, data = headers_and_data(lines.where(F.col("object_key").isin(keys)))
     records = with_header(data, headers_df)
     hdr = {r["object_key"]: list(r["names"]) for r in headers_df.collect()}
     headers = [(k, hdr.get(k, [])) for k in keys]

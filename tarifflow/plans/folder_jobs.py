@@ -22,7 +22,7 @@ from tarifflow.operators import requests as requests_ops
 from tarifflow.operators import full_history, repair, replay, restatements, suppliers, timelines
 from tarifflow.operators import workbooks as workbook_ops
 from tarifflow.plans import convert, incremental, refresh, upsert
-from tarifflow.operators.csv_records import csv_records, split_headers, with_header
+from tarifflow.operators.csv_records import headers_and_data, with_header
 from tarifflow.operators.csv_records import parse_delivery_csv as parse_lines
 from tarifflow.operators.manifest import landing_manifest as manifest_of
 from tarifflow.operators.manifest import latest_snapshots, require_countries
@@ -345,14 +345,14 @@ def header_names_seen(spark: SparkSession, folder: str) -> DataFrame:
 def csv_structure_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Records with too few or too many fields, and files ending inside quotes."""
     lines = landing(spark, folder).lines
-    headers, data = split_headers(csv_records(lines))
+    headers, data = headers_and_data(lines)
     return quality.csv_structure_errors(headers, data)
 
 
 def text_hygiene_report(spark: SparkSession, folder: str) -> DataFrame:
     """Line endings, BOMs, padded fields, non-NFC text and multi-line records per object."""
     lines = landing(spark, folder).lines
-    headers, data = split_headers(csv_records(lines))
+    headers, data = headers_and_data(lines)
     return quality.text_hygiene(lines, with_header(data, headers))
 
 

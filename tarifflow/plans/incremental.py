@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarifflow.operators.csv_records import csv_records, lines_of, split_headers, with_header
+from tarifflow.operators.csv_records import headers_and_data, lines_of, same_key, with_header
 from tarifflow.operators.history import HISTORY_COLUMNS, standardize_history
 from tarifflow.operators.manifest import csv_candidates, newest_per_country
 from tarifflow.operators.standardize import standardize_fields
@@ -27,8 +27,9 @@ def newest_rows_by_country(
     ``countries=None`` takes every country of the listing.
     """
     newest = newest_per_country(csv_candidates(manifest, countries), "name_date")
-    headers, data = split_headers(csv_records(lines_of(lines, newest)))
-    recs = with_header(data, headers).join(newest.select("object_key", "feed_country"), "object_key")
+    headers, data = headers_and_data(lines_of(lines, newest))
+    listed = newest.select(F.col("object_key").alias("source_key"), "feed_country")
+    recs = with_header(data, headers).join(F.broadcast(listed), same_key(F.col("object_key"), F.col("source_key")))
     std = standardize_fields(recs, directory, keep=("feed_country",))
     cols = [c for c in std.columns if c != "feed_country"] + ["feed_country"]
     return std.select(*cols)
@@ -105,7 +106,7 @@ def incremental_history_load(
         mine = lines.where(F.col("object_key").isin(keys))
     else:
         mine = lines_of(lines, fresh_deliveries)
-    headers, data = split_headers(csv_records(mine))
+    headers, data = headers_and_data(mine)
     rows = standardize_history(fresh_deliveries, with_header(data, headers), directory).withColumn("run", F.lit(token))
     rows.write.mode("errorifexists").parquet(f"{state_root}/data/run={token}")
     new_state = kept.unionByName(fresh.withColumn("run", F.lit(token)))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tarifflow import config
 from tarifflow.functions.paths import manifest_columns
-from tarifflow.operators.csv_records import csv_records, split_headers, with_header
+from tarifflow.operators.csv_records import headers_and_data, with_header
 from tarifflow.operators.history import HISTORY_COLUMNS, standardize_history
 from tarifflow.operators.manifest import csv_candidates, latest_snapshots
 from tarifflow.operators.requests import answer_requests, end_date_counts
@@ -129,7 +129,7 @@ def stream_history_ingest(
         keys = spark.read.schema("object_key string").parquet(f"{work}/complete/batch={batch_id}")
         done_now = deliveries.join(keys, "object_key", "left_semi")
         staged = _read_batches(spark, staged_root, line_schema).join(keys, "object_key", "left_semi")
-        headers, data = split_headers(csv_records(staged))
+        headers, data = headers_and_data(staged)
         rows = standardize_history(done_now, with_header(data, headers), directory)
         rows.write.mode("overwrite").parquet(f"{out_root}/batch={batch_id}")
         keys.write.mode("overwrite").parquet(f"{done_root}/batch={batch_id}")

@@ -70,3 +70,9 @@ def test_made_up_edge_cases(spark):
     assert h["names"] == ["a", "b", "c"] and h["bom"]
     last = data.where("record_no = 6").collect()[0]
     assert not last["closed"]
+
+
+def test_text_is_never_dealt_out_again_for_a_join(spark):
+    lines = spark.createDataFrame([("k", 1, "a,b"), ("k", 2, "1,2")], "object_key string, line_no long, line string")
+    plan = parse_delivery_csv(lines)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
