@@ -90,13 +90,16 @@ def standardize_fields(
     and other headers are dropped. ``keep`` columns of ``parsed`` are carried
     in front; ``keep_raw`` source names are carried as ``raw_<name>``.
     """
+    names = [*config.RENAMES, *keep_raw]
+    # All texts are looked up in one step: Spark would copy a lookup of its own into every use of a column.
+    texts = F.transform(F.array(*[F.lit(n.lower()) for n in names]), lambda n: F.get("values", (F.array_position("low_names", n) - 1).cast("int")))
     cols = [F.col(k) for k in keep]
-    for s, t in config.RENAMES.items():
-        v = field_by_name(s)
+    for i, (s, t) in enumerate(config.RENAMES.items()):
+        v = F.get("_texts", F.lit(i))
         if t in config.DATE_COLUMNS:
             v = parse_us_date(v)
         elif t == "CTRY_CD":
             v = country_code(v)
         cols.append(v.alias(t))
-    cols += [field_by_name(s).alias(f"raw_{s}") for s in keep_raw]
-    return with_supplier_code(parsed.select(*cols), directory)
+    cols += [F.get("_texts", F.lit(i)).alias(f"raw_{s}") for i, s in enumerate(keep_raw, len(config.RENAMES))]
+    return with_supplier_code(parsed.select(*keep, texts.alias("_texts")).select(*cols), directory)

@@ -3,23 +3,71 @@
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarifflow import config
-from tarifflow.functions.prices import price_number
+from tarifflow.functions.prices import PRICE_TYPE, price_number
 
 TARIFF = ("feed_country", "SPLY_NM_FULL", "RT", "TP_CHRG", "CNSMPT")
 
 
+def runs_per_tariff(spans: DataFrame, order: str, find: Callable[..., list[np.ndarray]], run: dict[str, str]) -> DataFrame:
+    """Runs of days that ``find`` reads off all spans of a tariff.
+
+    ``spans`` has the columns that tell tariffs apart, ``start``, ``end`` and, unless NULL, ``arrived`` (dates),
+    ``kwh`` and ``order``, a column that puts newer rows later. ``find`` takes the spans in that order as four
+    arrays (day numbers, and prices in millionths) and returns one array for each column of ``run``, which names
+    them with their types, date or price.
+    """
+    parts = {"start": F.unix_date("start"), "end": F.unix_date("end"), "arrived": F.unix_date("arrived"), "kwh": (F.col("kwh") * 1000000).cast("long")}
+    lists = F.array_sort(F.collect_list(F.struct(order, *[c.alias(name) for name, c in parts.items()])))
+    tariffs = spans.groupBy(*TARIFF).agg(lists.alias("_spans"))
+    tariffs = tariffs.select(*TARIFF, *[F.col(f"_spans.{name}").alias(f"_{name}") for name in parts])
+    names = list(run)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = [batch.column(f"_{name}") for name in ("start", "end", "arrived", "kwh")]
+            for first in range(0, batch.num_rows, 200):  # a few tariffs at a time, as their runs can be many
+                some = range(first, min(first + 200, batch.num_rows))
+                found = [find(*[x[i].values.to_numpy(zero_copy_only=False) for x in lists]) for i in some]
+                ends = np.cumsum([0, *[len(f[0]) for f in found]]).astype(np.int32)
+                columns = [pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*found)]
+                runs = pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(columns, names))
+                keys = [batch.column(c).slice(first, len(some)) for c in TARIFF]
+                yield pa.RecordBatch.from_arrays([*keys, runs], [*TARIFF, "_runs"])
+
+    text = ", ".join(f"{c} string" for c in TARIFF)
+    fields = ", ".join(f"{name}: bigint" for name in names)
+    found = tariffs.mapInArrow(read, f"{text}, _runs array<struct<{fields}>>").select(*TARIFF, F.inline("_runs"))
+    kinds = {"date": lambda c: F.date_from_unix_date(c.cast("int")), "price": lambda c: (c.cast("decimal(18,0)") * F.lit("0.000001").cast("decimal(6,6)")).cast(PRICE_TYPE)}
+    return found.select(*TARIFF, *[kinds[kind](F.col(name)).alias(name) for name, kind in run.items()])
+
+
+def newest_prices(start: np.ndarray, end: np.ndarray, _: np.ndarray, kwh: np.ndarray) -> list[np.ndarray]:
+    """First day, day after the last, and price of every run of days whose newest span has one price."""
+    days = np.unique(np.concatenate([start, end]))
+    price = np.full(len(days), -1, np.int64)
+    for i, j, k in zip(np.searchsorted(days, start).tolist(), np.searchsorted(days, end).tolist(), kwh.tolist()):
+        price[i:j] = k
+    turns = np.flatnonzero(np.diff(price, prepend=-1))
+    held = price[turns] >= 0  # the last turn always ends a run
+    return [days[turns][held], days[np.append(turns[1:], 0)][held], price[turns][held]]
+
+
 def effective_price_timeline(history: DataFrame) -> DataFrame:
     """One price per tariff and day, as intervals [valid_from, valid_to) of equal price.
 
     Deliveries overlap and correct each other: on every day the row of the
     newest delivery in force counts. Rows with the same dates are reduced to
     the newest first, so a tariff's list is bounded by the calendar, not by
-    how often it was delivered.
+    how often it was delivered. Its spans are then laid over each other from
+    the oldest to the newest, once each.
     """
     start, end = F.col("INV_PBL_RT_START"), F.col("INV_PBL_RT_END")
     priced = history.select(
@@ -28,30 +76,9 @@ def effective_price_timeline(history: DataFrame) -> DataFrame:
         end.alias("end"),
         F.struct("snapshot_date", "source_key", "record_no", price_number(F.col("PRC_PER_KWH_WH_IVA_PBL_RT")).alias("kwh")).alias("row"),
     ).where((F.col("start") < F.col("end")) & F.col("row.kwh").isNotNull())
-    spans = (
-        priced.groupBy(*TARIFF, "start", "end")
-        .agg(F.max("row").alias("row"))
-        .groupBy(*TARIFF)
-        .agg(F.collect_list(F.struct("row", "start", "end")).alias("spans"))
-    )
-    days = F.array_sort(F.array_distinct(F.concat(F.transform("spans", lambda s: s["start"]), F.transform("spans", lambda s: s["end"]))))
-
-    def price_on(day):
-        in_force = F.filter("spans", lambda s: (s["start"] <= day) & (day < s["end"]))
-        return F.struct(day.alias("day"), F.array_max(in_force)["row"]["kwh"].alias("kwh"))
-
-    def turns(price, i):
-        return (i == 0) | ~F.get("prices", i - 1)["kwh"].eqNullSafe(price["kwh"])
-
-    def until_next(price, i):
-        return F.struct(price["day"].alias("valid_from"), F.get("turns", i + 1)["day"].alias("valid_to"), price["kwh"].alias("kwh"))
-
-    return (
-        spans.withColumn("prices", F.transform(days, price_on))
-        .withColumn("turns", F.filter("prices", turns))
-        .select(*TARIFF, F.inline(F.transform("turns", until_next)))
-        .where(F.col("kwh").isNotNull())
-    )
+    spans = priced.groupBy(*TARIFF, "start", "end").agg(F.max("row").alias("row"))
+    spans = spans.withColumn("kwh", F.col("row.kwh")).withColumn("arrived", F.lit(None).cast("date"))
+    return runs_per_tariff(spans, "row", newest_prices, {"valid_from": "date", "valid_to": "date", "kwh": "price"})
 
 
 def monthly_price_index(timeline: DataFrame, first: _dt.date, last: _dt.date) -> DataFrame:

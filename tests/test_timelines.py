@@ -3,10 +3,11 @@
 import datetime as dt
 from decimal import Decimal
 
+import numpy as np
 import pytest
 
 from tarifflow.operators.suppliers import fuzzy_supplier_match
-from tarifflow.operators.timelines import effective_price_timeline, monthly_price_index
+from tarifflow.operators.timelines import effective_price_timeline, monthly_price_index, newest_prices
 from tarifflow.operators.workbooks import date_rejects, normalize_workbook_dates
 from tarifflow.plans.convert import Conversion, UnreadableDates, write_conversions
 
@@ -97,3 +98,15 @@ def test_unreadable_dates_are_listed_and_refused_in_strict_mode(spark, tmp_path)
     with pytest.raises(UnreadableDates, match="b.xlsx, row 1, inicio_tarifa: '2024-02-30'"):
         write_conversions(spark, Conversion(report, lines, rejects, None), str(tmp_path), strict=True)
     assert [p.name for p in tmp_path.glob("*.csv")] == ["a.csv"]
+
+
+def test_many_spans_of_one_tariff_are_laid_over_each_other():
+    rng = np.random.default_rng(1)
+    start = rng.integers(0, 5000, 20000)
+    end, kwh = start + rng.integers(1, 40, 20000), rng.integers(1, 4, 20000)
+    want = {}
+    for s, e, k in zip(start.tolist(), end.tolist(), kwh.tolist()):
+        want |= dict.fromkeys(range(s, e), k)
+    first, stop, price = newest_prices(start, end, None, kwh)
+    assert {d: k for s, e, k in zip(first.tolist(), stop.tolist(), price.tolist()) for d in range(s, e)} == want
+    assert not any((stop[:-1] == first[1:]) & (price[:-1] == price[1:]))
