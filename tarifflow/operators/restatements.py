@@ -2,66 +2,67 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarifflow.functions.prices import price_number
-from tarifflow.operators.timelines import TARIFF
+from tarifflow.operators.csv_records import same_key
+from tarifflow.operators.timelines import TARIFF, runs_per_tariff
 
 DAILY_TOTAL = "decimal(38,6)"
 
 
+def changed_prices(start: np.ndarray, end: np.ndarray, arrived: np.ndarray, kwh: np.ndarray) -> list[np.ndarray]:
+    """Runs of earlier days whose price changed on an arrival date: that date, first day, day after the last, both prices.
+
+    Each piece of the calendar remembers its newest span so far. An arrival looks only at the pieces that it covers.
+    """
+    days = np.unique(np.concatenate([start, end, arrived]))
+    first, stop = np.searchsorted(days, start), np.searchsorted(days, end)
+    newest = np.full(len(days), -1)
+    price = np.append(kwh, -1)  # place -1: no price yet
+    order = np.argsort(arrived, kind="stable")
+    found = [np.empty((5, 0), np.int64)]
+    for spans in np.split(order, np.flatnonzero(np.diff(arrived[order])) + 1):
+        today = arrived[spans[0]]
+        low, high = first[spans].min(), stop[spans].max()
+        old = price[newest[low:high]]
+        for i in spans.tolist():
+            covered = newest[first[i] : stop[i]]
+            np.maximum(covered, i, out=covered)
+        new = price[newest[low:high]]
+        changed = (old >= 0) & (old != new) & (days[low:high] < today)
+        if changed.any():
+            before = np.zeros(len(old), bool)
+            before[1:] = changed[:-1] & (old[1:] == old[:-1]) & (new[1:] == new[:-1])
+            begins = np.flatnonzero(changed & ~before)
+            after = np.append(before[1:] & changed[1:], False)
+            ends = np.flatnonzero(changed & ~after)
+            found.append(np.stack([np.full(len(begins), today), days[low + begins], days[low + ends + 1], old[begins], new[begins]]))
+    return list(np.concatenate(found, axis=1))
+
+
 def price_restatements(history: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Known energy prices of past days that a newly arrived delivery changed.
 
     ``arrivals`` (source_key, arrived) dates each delivery of ``history``. One row per tariff, arrival date and
     run of days [valid_from, valid_to) whose price was ``old_kwh`` before that date and is ``new_kwh`` since.
 
-    A tariff's calendar is cut wherever one of its rows starts, ends or arrives. Within a piece the newest
-    row so far is a running maximum over arrivals. Everything after the first grouping reuses its
-    partitioning, and tariffs that only ever had one price drop out before they are cut.
+    Each tariff replays its arrivals one by one, so the work follows the deliveries and the changes found.
     """
     row = F.struct("snapshot_date", "source_key", "record_no", price_number(F.col("PRC_PER_KWH_WH_IVA_PBL_RT")).alias("kwh"))
     start, end = F.col("INV_PBL_RT_START"), F.col("INV_PBL_RT_END")
+    dated = arrivals.select(F.col("source_key").alias("_listed"), "arrived")
     priced = (
-        history.join(arrivals, "source_key")
+        history.join(F.broadcast(dated), same_key(F.col("source_key"), F.col("_listed")))
         .select(*TARIFF, start.alias("start"), end.alias("end"), "arrived", row.alias("row"))
         .where((F.col("start") < F.col("end")) & F.col("row.kwh").isNotNull())
     )
     spans = priced.groupBy(*TARIFF, "start", "end", "arrived").agg(F.max("row").alias("row"))
-    tariffs = spans.groupBy(*TARIFF).agg(
-        F.collect_list(F.struct("start", "end", "arrived", "row")).alias("spans"),
-        F.max("arrived").alias("last"),
-        (F.min("row.kwh") != F.max("row.kwh")).alias("varies"),
-    )
-    cuts = F.flatten(F.transform("spans", lambda s: F.array(s["start"], s["end"], s["arrived"])))
-    pieces = (
-        tariffs.where("varies")
-        .withColumn("cuts", F.array_sort(F.array_distinct(F.filter(cuts, lambda day: day <= F.col("last")))))
-        .select(*TARIFF, "cuts", F.inline("spans"))
-        .withColumn("day", F.explode(F.filter("cuts", lambda day: (F.col("start") <= day) & (day < F.least("end", F.element_at("cuts", -1))))))
-        .withColumn("until", F.element_at("cuts", (F.array_position("cuts", F.col("day")) + 1).cast("int")))
-        .groupBy(*TARIFF, "day", "until", "arrived")
-        .agg(F.max("row").alias("row"))
-    )
-    so_far = Window.partitionBy(*TARIFF, "day").orderBy("arrived")
-    changes = pieces.select(
-        *TARIFF,
-        "arrived",
-        "day",
-        "until",
-        F.max("row").over(so_far.rowsBetween(Window.unboundedPreceding, -1))["kwh"].alias("old_kwh"),
-        F.max("row").over(so_far.rowsBetween(Window.unboundedPreceding, 0))["kwh"].alias("new_kwh"),
-    ).where("until <= arrived and old_kwh != new_kwh")
-    by_day = Window.partitionBy(*TARIFF, "arrived").orderBy("day")
-    follows = F.lag(F.struct("until", "old_kwh", "new_kwh")).over(by_day) == F.struct(F.col("day").alias("until"), "old_kwh", "new_kwh")
-    return (
-        changes.withColumn("begins", (~F.coalesce(follows, F.lit(False))).cast("int"))
-        .withColumn("run", F.sum("begins").over(by_day))
-        .groupBy(*TARIFF, "arrived", "run", "old_kwh", "new_kwh")
-        .agg(F.min("day").alias("valid_from"), F.max("until").alias("valid_to"))
-        .select(*TARIFF, "arrived", "valid_from", "valid_to", "old_kwh", "new_kwh")
-    )
+    spans = spans.withColumn("kwh", F.col("row.kwh"))
+    run = {"arrived": "date", "valid_from": "date", "valid_to": "date", "old_kwh": "price", "new_kwh": "price"}
+    return runs_per_tariff(spans, "row", changed_prices, run)
 
 
 def expected_costs(bills: DataFrame, timeline: DataFrame) -> DataFrame:

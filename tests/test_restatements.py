@@ -60,6 +60,12 @@ def test_restated_days_match_a_daily_comparison(spark, seed):
     assert not any((tuple(r[:5]), r.arrived, r.valid_from, r.old_kwh, r.new_kwh) in ends for r in found)  # runs are maximal
 
 
+def test_restatements_never_multiply_rows_by_pieces_of_the_calendar(spark):
+    dated = spark.createDataFrame([], "source_key string, arrived date")
+    plan = price_restatements(spark.createDataFrame([], HISTORY), dated)._jdf.queryExecution().optimizedPlan().toString()
+    assert "explode(" not in plan
+
+
 def test_bills_cost_the_price_of_each_day(spark):
     # Made-up bills of 300 kWh over 30 days; the second tariff has a null name, the last one no price at all.
     tariff = "feed_country string, SPLY_NM_FULL string, RT string, TP_CHRG string, CNSMPT string"
