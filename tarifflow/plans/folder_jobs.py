@@ -41,6 +41,9 @@ REPORT_AS_OF = config.CALENDAR_LAST
 # Name that shows a chosen version of the standardized table.
 VERSIONED_TABLE = f"{config.DEFAULT_TABLE_NAME}_versions"
 
+# New files that one batch of a stream takes, in bytes.
+STREAM_BATCH_BYTES = 512 << 20
+
 
 def _build(spark: SparkSession, folder: str) -> BuildResult:
     land = landing(spark, folder)
@@ -638,10 +641,11 @@ def fuzzy_supplier_match(spark: SparkSession, folder: str) -> DataFrame:
 
 def _stream_of(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """A file stream over one table. The file source watches a path pattern,
-    so the table's file is named by a glob that matches only itself."""
+    so the table's file is named by a glob that matches only itself. Batches
+    follow the size of new files, not their number."""
     path = f"{folder.rstrip('/')}/{table}.parquet"
     schema = spark.read.parquet(path).schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(path[:-1] + "[t]")
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", STREAM_BATCH_BYTES).parquet(path[:-1] + "[t]")
 
 
 def stream_landing_refresh(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tarifflow import config
 from tarifflow.functions.paths import manifest_columns
-from tarifflow.operators.csv_records import headers_and_data, with_header
+from tarifflow.operators.csv_records import headers_and_data, lines_of, with_header
 from tarifflow.operators.history import HISTORY_COLUMNS, standardize_history
 from tarifflow.operators.manifest import csv_candidates, latest_snapshots
 from tarifflow.operators.requests import answer_requests, end_date_counts
@@ -26,9 +26,11 @@ def _batches(spark: SparkSession, root: str) -> list[str]:
     return [f"{root}/{n}" for n in list_children(spark, root) if n.startswith("batch=")]
 
 
-def _read_batches(spark: SparkSession, root: str, schema, before: int | None = None) -> DataFrame:
-    """Rows of all batches, or of those before one, which may be running again after a stop."""
-    paths = [p for p in _batches(spark, root) if before is None or int(p.rpartition("=")[2]) < before]
+def _read_batches(spark: SparkSession, root: str, schema, before: int | None = None, newest: bool = False) -> DataFrame:
+    """Rows of all batches, or of those before one, which may be running again after a stop; or of the newest of them."""
+    numbers = sorted(int(p.rpartition("=")[2]) for p in _batches(spark, root))
+    numbers = [n for n in numbers if before is None or n < before]
+    paths = [f"{root}/batch={n}" for n in (numbers[-1:] if newest else numbers)]
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
@@ -101,22 +103,25 @@ def stream_history_ingest(
     A delivery is complete when the bytes of its arrived lines (plus line
     feeds) reach the listed size. A line that is sent again counts once, so a
     retried upload doesn't look complete too early. Completed deliveries are
-    parsed from the staged lines once and appended. Returns the folder of the
-    history batches.
+    parsed once and appended. Lines of the others wait for the next batch, which
+    reads nothing else of earlier ones. Returns the folder of the history batches.
     """
-    staged_root, bytes_root = f"{work}/lines", f"{work}/bytes"
+    staged_root, waiting_root = f"{work}/lines", f"{work}/waiting"
     done_root, out_root = f"{work}/emitted", f"{work}/history"
     deliveries = csv_candidates(manifest_columns(objects).where("listed"))
     line_schema = lines_stream.schema
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{staged_root}/batch={batch_id}")
-        sizes = batch.select("object_key", "line_no", (F.octet_length("line") + 1).alias("bytes"))
-        sizes.write.mode("overwrite").parquet(f"{bytes_root}/batch={batch_id}")
         done = _read_batches(spark, done_root, "object_key string", before=batch_id)
+        arrived = lines_of(
+            spark.read.schema(line_schema)
+            .parquet(f"{staged_root}/batch={batch_id}")
+            .unionByName(_read_batches(spark, waiting_root, line_schema, before=batch_id, newest=True)),
+            deliveries.join(done, "object_key", "left_anti"),
+        )
         seen = (
-            _read_batches(spark, bytes_root, "object_key string, line_no long, bytes int")
-            .join(done, "object_key", "left_anti")
+            arrived.select("object_key", "line_no", (F.octet_length("line") + 1).alias("bytes"))
             .dropDuplicates(["object_key", "line_no"])
             .groupBy("object_key")
             .agg(F.sum("bytes").alias("bytes"))
@@ -128,10 +133,10 @@ def stream_history_ingest(
         complete.select("object_key").write.mode("overwrite").parquet(f"{work}/complete/batch={batch_id}")
         keys = spark.read.schema("object_key string").parquet(f"{work}/complete/batch={batch_id}")
         done_now = deliveries.join(keys, "object_key", "left_semi")
-        staged = _read_batches(spark, staged_root, line_schema).join(keys, "object_key", "left_semi")
-        headers, data = headers_and_data(staged)
+        headers, data = headers_and_data(lines_of(arrived, keys))
         rows = standardize_history(done_now, with_header(data, headers), directory)
         rows.write.mode("overwrite").parquet(f"{out_root}/batch={batch_id}")
+        arrived.join(F.broadcast(keys), "object_key", "left_anti").write.mode("overwrite").parquet(f"{waiting_root}/batch={batch_id}")
         keys.write.mode("overwrite").parquet(f"{done_root}/batch={batch_id}")
 
     _run(lines_stream.writeStream.foreachBatch(apply), f"{work}/checkpoint")

@@ -67,3 +67,6 @@ def test_lines_that_are_sent_again_lose_nothing(spark, odd, tmp_path):
     out = streaming.stream_history_ingest(spark, stream, land.objects, land.directory, str(tmp_path / "work"))
     want = jobs.standardize_all_deliveries(spark, odd)
     assert rows_of(streaming.read_history_batches(spark, out, want.schema)) == rows_of(want)
+    # finished deliveries are not carried on from batch to batch
+    waiting, done = (spark.read.parquet(str(tmp_path / f"work/{part}")) for part in ("waiting/batch=1", "emitted"))
+    assert done.count() and not waiting.join(done, "object_key").count()
