@@ -40,12 +40,14 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
     own = F.when(F.col("doc_id").eqNullSafe(F.col("component_id")), F.col("fingerprint"))
     nameless = F.when(F.col("doc_id").isNull(), F.col("fingerprint"))
-    rows = near_duplicates(docs).groupBy(F.col("doc_id").alias("kept"), nameless.alias("nameless")).agg(F.count("*").alias("n"), F.min(own).alias("print"))
-    first = stored(rows.where("print is not null"), "survivors")
-    once = docs.join(first.where("n = 1 and kept is not null"), F.col("doc_id") == F.col("kept"), "left_semi")
-    several = first.where("n > 1 or kept is null").select("kept", F.col("print").alias("kept_print"))
-    same_id = F.col("doc_id").eqNullSafe(F.col("kept"))
-    again = docs.join(several.select("kept").distinct(), same_id, "left_semi").withColumn("print", simhash("text"))
+    rows = near_duplicates(docs).groupBy(F.col("doc_id").alias("listed"), nameless.alias("nameless")).agg(F.count("*").alias("n"), F.min(own).alias("print"))
+    # Most documents stay as they are. Only the ids of the others are listed, so that texts needn't move to meet them.
+    others = stored(rows.where("n > 1 or listed is null or print is null").select("listed", "print"), "others")
+    same_id = F.col("doc_id").eqNullSafe(F.col("listed"))
+    once = docs.join(others.select("listed"), same_id, "left_anti")
+    several = others.where("print is not null").withColumnRenamed("print", "kept_print")
+    # Non-deterministic by declaration only: Spark would otherwise take fingerprints of all texts before it selects rows.
+    again = docs.join(several.select("listed").distinct(), same_id, "left_semi").withColumn("print", simhash.asNondeterministic()("text"))
     again = again.join(several, same_id & (F.col("print") == F.col("kept_print")), "left_semi").dropDuplicates(["doc_id", "print"])
     return once.union(again.select(*docs.columns))
 

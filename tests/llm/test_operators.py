@@ -65,6 +65,15 @@ def test_one_row_stays_of_each_document(spark):
         assert sorted((r.doc_id or 0, r.text) for r in out.collect()) == sorted([(1, a), (2, b), (3, c), (0, d), (0, e)])
 
 
+def test_only_repeated_ids_get_a_second_fingerprint(spark):
+    rng = random.Random(12)
+    docs = spark.createDataFrame([(i, _text(rng, 20), 1) for i in range(50)], "doc_id long, text string, n_chars long")
+    plan = one_of_each_group(spark, docs, "")._jdf.queryExecution().optimizedPlan().toString()
+    _, _, selected = plan.partition("ArrowEvalPython")
+    assert "Join LeftSemi" in selected, "texts are selected below the step that takes fingerprints"
+    assert "Join LeftAnti" in plan, "only documents that don't simply stay are listed"
+
+
 def test_mix_comes_near_its_targets(spark):
     rng = random.Random(2)
     rows = [(i, "w " * rng.randint(0, 40), ["a", "b", None, "tiny"][min(3, i % 4 if i < 1200 else i % 2)] if i != 3 else "tiny") for i in range(2000)]
