@@ -48,13 +48,12 @@ def top_supplier_names(history: DataFrame, k: int = 10) -> DataFrame:
     return ranked.where(F.col("rank") <= k).select("feed_country", "rank", "SPLY_NM_FULL", "approx_rows")
 
 
-def lower_median_by_group(values: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:
-    """Exact lower median (value at rank ceil(n/2)) per group.
+def lower_median_by_group(values: DataFrame, keys: list[str], value: str, out: str, times: str) -> DataFrame:
+    """Exact lower median (value at rank ceil(n/2)) per group, each value counted as often as ``times`` says.
 
-    Values are first counted per distinct (group, value), so the ranking
-    window runs over distinct values of a group, not over its rows.
+    The ranking window runs over distinct values of a group, not over its rows.
     """
-    hist = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("c"))
+    hist = values.groupBy(*keys, value).agg(F.sum(times).alias("c"))
     w = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     hist = hist.withColumn("cum", F.sum("c").over(w)).withColumn(
         "n", F.sum("c").over(Window.partitionBy(*keys))
@@ -63,20 +62,26 @@ def lower_median_by_group(values: DataFrame, keys: list[str], value: str, out: s
     return hit.select(*keys, F.col(value).alias(out))
 
 
-def price_outliers(history: DataFrame, factor: int = 5) -> DataFrame:
-    """Priced rows further than ``factor`` MADs from their group's lower median."""
-    keys = ["CTRY_CD", "RT", "TP_CHRG"]
-    priced = history.select(
-        "source_key", "record_no", *keys, price_number(F.col("PRC_PER_KWH_WH_IVA_PBL_RT")).alias("kwh")
-    ).where(F.col("kwh").isNotNull())
+def priced_rows(history: DataFrame) -> DataFrame:
+    """The rows that have an energy price: source_key, record_no, CTRY_CD, RT, TP_CHRG and kwh."""
+    kwh = price_number(F.col("PRC_PER_KWH_WH_IVA_PBL_RT")).alias("kwh")
+    return history.select("source_key", "record_no", "CTRY_CD", "RT", "TP_CHRG", kwh).where(F.col("kwh").isNotNull())
+
+
+def price_outliers(priced: DataFrame, factor: int = 5) -> DataFrame:
+    """Priced rows further than ``factor`` MADs from their group's lower median.
+
+    ``priced`` comes from ``priced_rows`` and is read twice, so it had better be stored. Both medians are
+    found from how often each price occurs; only the last step looks at single rows.
+    """
     # Group keys may be NULL; a NULL-safe key column keeps NULLs as one group in joins.
-    gk = F.struct(*[F.col(k) for k in keys]).alias("g")
-    p = priced.select("source_key", "record_no", "kwh", gk)
-    med = lower_median_by_group(p, ["g"], "kwh", "median")
-    dev = p.join(med, "g").withColumn("dev", F.abs(F.col("kwh") - F.col("median")))
-    mad = lower_median_by_group(dev, ["g"], "dev", "mad")
-    j = dev.join(mad, "g")
-    out = j.where((F.col("mad") > 0) & (F.col("dev") > F.col("mad") * factor))
+    p = priced.select("source_key", "record_no", "kwh", F.struct("CTRY_CD", "RT", "TP_CHRG").alias("g"))
+    prices = p.groupBy("g", "kwh").agg(F.count(F.lit(1)).alias("times"))
+    deviation = F.abs(F.col("kwh") - F.col("median"))
+    med = lower_median_by_group(prices, ["g"], "kwh", "median", "times")
+    mad = lower_median_by_group(prices.join(med, "g").withColumn("dev", deviation), ["g"], "dev", "mad", "times")
+    j = p.join(F.broadcast(med.join(mad.where("mad > 0"), "g")), "g")
+    out = j.where(deviation > F.col("mad") * factor)
     return out.select(
         "source_key",
         "record_no",

@@ -621,7 +621,8 @@ def approx_top_supplier_names(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Energy prices more than five MADs from their group's median."""
-    return suppliers.price_outliers(_history(spark, folder))
+    path = publish_layer(spark, suppliers.priced_rows(_history(spark, folder)), workspace(spark, "tables", "priced_rows"))
+    return suppliers.price_outliers(spark.read.parquet(path))
 
 
 def supplier_name_clusters(spark: SparkSession, folder: str) -> DataFrame:
