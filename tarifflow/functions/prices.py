@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 PRICE_TYPE = "decimal(18,6)"
 
+_PRICE = r"^\s*+\$?([0-9]*+)(?:[.,]([0-9]{0,7}+)[0-9]*+)?\s*$|^[\s\S]*$"
+
 
 def price_number(text: Column) -> Column:
     """Price text to decimal(18,6), rounded half-up; NULL when unreadable.
@@ -16,14 +18,9 @@ def price_number(text: Column) -> Column:
     at least one digit. Exponents, signs, 'N/A' and '-' give NULL. Half-up
     rounding to six places depends only on the seventh decimal, so the
     fraction is cut to seven digits before the exact decimal cast.
+
+    The text is used once: Spark repeats an expression at each of its uses,
+    with all that it is made from. Other texts become '.', which is no number.
     """
-    t = F.regexp_replace(text, r"^\s+|\s+$", "")
-    t = F.regexp_replace(t, r"^\$", "")
-    n_comma = F.length(t) - F.length(F.replace(t, F.lit(","), F.lit("")))
-    t = F.when((n_comma == 1) & ~t.contains("."), F.replace(t, F.lit(","), F.lit("."))).otherwise(t)
-    ok = t.rlike(r"^[0-9]*\.?[0-9]*$") & t.rlike(r"[0-9]")
-    m = F.regexp_extract(t, r"^([0-9]*)(?:\.([0-9]{0,7})[0-9]*)?$", 1)
-    frac = F.regexp_extract(t, r"^([0-9]*)(?:\.([0-9]{0,7})[0-9]*)?$", 2)
-    cut = F.concat(F.when(m == "", F.lit("0")).otherwise(m), F.lit("."), F.rpad(frac, 7, "0"))
-    exact = F.regexp_replace(cut, r"^0+(?=[0-9])", "").try_cast("decimal(38,7)")
-    return F.when(ok, F.round(exact, 6).try_cast(PRICE_TYPE))
+    plain = F.regexp_replace(text, _PRICE, "$1.$2")
+    return F.round(plain.try_cast("decimal(38,7)"), 6).try_cast(PRICE_TYPE)

@@ -105,3 +105,17 @@ def test_date_text_forms(spark):
 def test_serial_dates(spark, serial, system, text):
     df = spark.createDataFrame([(serial, system)], "s double, y int")
     assert df.select(serial_datetime_text(F.col("s"), F.col("y"))).collect()[0][0] == text
+
+
+def test_price_number_uses_its_text_once():
+    assert str(price_number(F.col("price_text"))).count("price_text") == 1
+
+
+def test_price_number_of_uncommon_texts(spark):
+    cases = {
+        "5.": "5.000000", ",5": "0.500000", "0": "0.000000", "007.25": "7.250000", " \t$1,5\n": "1.500000", "0.00000049999": "0.000000",
+        "0.0000005": "0.000001", ".": None, "$": None, "": None, " ": None, "1,234.5": None, "1,2,3": None, "1.2.3": None, "1 2": None,
+        "$$1": None, "$ 1": None, "1\n2": None, "\u0661": None, "1" * 12: "1" * 12 + ".000000", "1" * 13: None, None: None,
+    }
+    got = one(spark, list(cases), price_number)
+    assert [None if g is None else f"{g:f}" for g in got] == list(cases.values())
