@@ -6,6 +6,7 @@ import io
 
 import pytest
 
+from tarifflow.operators import csv_records as csv_parsing
 from tarifflow.operators.csv_records import parse_delivery_csv, split_headers, csv_records
 from tarifflow.sources.landing import read_table
 
@@ -76,3 +77,13 @@ def test_text_is_never_dealt_out_again_for_a_join(spark):
     lines = spark.createDataFrame([("k", 1, "a,b"), ("k", 2, "1,2")], "object_key string, line_no long, line string")
     plan = parse_delivery_csv(lines)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_share_of_a_task_does_not_grow(spark, monkeypatch):
+    monkeypatch.setattr(csv_parsing, "TASK_ROWS", 10)
+    for n in (200, 2000):
+        lines = spark.range(n).selectExpr("concat('k', id % 2) AS object_key", "id AS line_no", "concat('a,', id) AS line")
+        assert csv_parsing.dealt(lines, n, "object_key", "line_no").rdd.getNumPartitions() == n // 10
+        assert csv_parsing.csv_records(lines, 16).count() == n
+    plan = csv_parsing.csv_records(lines, 16)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [object_key" in plan
