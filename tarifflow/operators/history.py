@@ -98,8 +98,9 @@ def current_tariffs(history: DataFrame) -> DataFrame:
 
 
 def _ordered_values(history: DataFrame, order: DataFrame) -> DataFrame:
+    """Values with their delivery's number, which is broadcast: dealing values out by delivery would put a huge one into one task."""
     v = values_per_delivery(history)
-    return v.join(order.select("source_key", "ord", "last_ord"), "source_key")
+    return v.join(F.broadcast(order.select("source_key", "ord", "last_ord")), "source_key")
 
 
 def tariff_versions(history: DataFrame, deliveries: DataFrame) -> DataFrame:

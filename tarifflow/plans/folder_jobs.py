@@ -9,6 +9,7 @@ tables write them under the session's shared checkpoint folder.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from tarifflow.operators import requests as requests_ops
 from tarifflow.operators import full_history, repair, replay, restatements, suppliers, timelines
 from tarifflow.operators import workbooks as workbook_ops
 from tarifflow.plans import convert, incremental, refresh, upsert
-from tarifflow.operators.csv_records import headers_and_data, with_header
+from tarifflow.operators.csv_records import dealt, headers_and_data, with_header
 from tarifflow.operators.csv_records import parse_delivery_csv as parse_lines
 from tarifflow.operators.manifest import landing_manifest as manifest_of
 from tarifflow.operators.manifest import latest_snapshots, require_countries
@@ -268,6 +269,12 @@ def _history(spark: SparkSession, folder: str) -> DataFrame:
     return _history_parts(spark, folder)[-1]
 
 
+def _history_by(spark: SparkSession, folder: str, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The deliveries, and their history dealt out by ``keys`` for jobs that group all of it by them."""
+    land, deliveries, _, _, hist = _history_parts(spark, folder)
+    return deliveries, dealt(hist, land.lines.count(), *keys)
+
+
 def _stored_history(spark: SparkSession, folder: str, keep_raw: tuple[str, ...] = ()):
     """The history written once and read back, for jobs that pass over it repeatedly."""
     land, deliveries, headers, records, hist = _history_parts(spark, folder, keep_raw)
@@ -298,7 +305,7 @@ def current_tariffs(spark: SparkSession, folder: str) -> DataFrame:
 
 def tariff_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Validity-dated versions of each tariff across consecutive deliveries."""
-    _, deliveries, _, _, hist = _history_parts(spark, folder)
+    deliveries, hist = _history_by(spark, folder, config.TARIFF_KEY)
     return history_ops.tariff_versions(hist, deliveries)
 
 
