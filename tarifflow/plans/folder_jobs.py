@@ -398,7 +398,7 @@ def unparsable_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_records(spark: SparkSession, folder: str) -> DataFrame:
     """Standardized records occurring more than once, within or across deliveries."""
-    return quality.duplicate_records(_history(spark, folder))
+    return quality.duplicate_records(_history_by(spark, folder, config.STANDARD_COLUMNS)[1])
 
 
 def numeric_prices(spark: SparkSession, folder: str) -> DataFrame:
