@@ -86,11 +86,13 @@ def nfc(texts: pd.Series) -> pd.Series:
 
 def text_hygiene(lines: DataFrame, records: DataFrame) -> DataFrame:
     """Per object: line count, CR-terminated lines, BOM, padded and non-NFC fields,
-    and records spanning lines. Python runs only on records with non-ASCII text."""
-    per_line = lines.dropDuplicates(["object_key", "line_no"]).groupBy("object_key").agg(
+    and records spanning lines. Python runs only on records with non-ASCII text.
+    Lines are reduced to what is counted before copies are dropped, so their text isn't moved for it."""
+    marks = lines.select("object_key", "line_no", F.col("line").endswith("\r").alias("crlf"), F.col("line").startswith(BOM).alias("bom"))
+    per_line = marks.dropDuplicates(["object_key", "line_no"]).groupBy("object_key").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("line").endswith("\r")).alias("crlf_lines"),
-        F.min_by("line", "line_no").startswith(BOM).alias("bom"),
+        F.count_if("crlf").alias("crlf_lines"),
+        F.min_by("bom", "line_no").alias("bom"),
     )
     vals = F.filter(F.map_values("fields"), lambda v: v.isNotNull())
     non_ascii = F.exists(vals, lambda v: v.rlike("[^\\x00-\\x7F]"))
