@@ -86,20 +86,24 @@ def standardize_fields(
 ) -> DataFrame:
     """Standardize parsed records with a fixed schema.
 
+    ``parsed`` are records joined with their header (raw, values, places, low_names).
     Header names match ignoring case; a column the delivery lacks gives NULL
     and other headers are dropped. ``keep`` columns of ``parsed`` are carried
     in front; ``keep_raw`` source names are carried as ``raw_<name>``.
     """
-    names = [*config.RENAMES, *keep_raw]
-    # All texts are looked up in one step: Spark would copy a lookup of its own into every use of a column.
-    texts = F.transform(F.array(*[F.lit(n.lower()) for n in names]), lambda n: F.get("values", (F.array_position("low_names", n) - 1).cast("int")))
+    # All texts are taken in one step: Spark would copy a lookup of its own into every use of a column.
+    taken = F.transform("places", lambda place: F.nullif(F.get("raw", place), F.lit("")))
+    texts = {s: F.get("_texts", F.lit(i)) for i, s in enumerate(config.RENAMES)}
+    other = {s: field_by_name(s).alias(f"_{s}") for s in keep_raw if s not in texts}
     cols = [F.col(k) for k in keep]
-    for i, (s, t) in enumerate(config.RENAMES.items()):
-        v = F.get("_texts", F.lit(i))
+    dates = F.transform(F.array(*[texts[s] for s, t in config.RENAMES.items() if t in config.DATE_COLUMNS]), parse_us_date)
+    for s, t in config.RENAMES.items():
+        v = texts[s]
         if t in config.DATE_COLUMNS:
-            v = parse_us_date(v)
+            v = F.get("_dates", F.lit([d for d in config.RENAMES.values() if d in config.DATE_COLUMNS].index(t)))
         elif t == "CTRY_CD":
             v = country_code(v)
         cols.append(v.alias(t))
-    cols += [F.get("_texts", F.lit(i)).alias(f"raw_{s}") for i, s in enumerate(keep_raw, len(config.RENAMES))]
-    return with_supplier_code(parsed.select(*keep, texts.alias("_texts")).select(*cols), directory)
+    cols += [(F.col(f"_{s}") if s in other else texts[s]).alias(f"raw_{s}") for s in keep_raw]
+    read = parsed.select(*keep, taken.alias("_texts"), *other.values())
+    return with_supplier_code(read.select("*", dates.alias("_dates")).select(*cols), directory)

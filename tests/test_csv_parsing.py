@@ -8,6 +8,7 @@ import pytest
 
 from tarifflow.operators import csv_records as csv_parsing
 from tarifflow.operators.csv_records import parse_delivery_csv, split_headers, csv_records
+from tarifflow.operators.standardize import standardize_fields
 from tarifflow.sources.landing import read_table
 
 
@@ -87,3 +88,17 @@ def test_share_of_a_task_does_not_grow(spark, monkeypatch):
         assert csv_parsing.csv_records(lines, 16).count() == n
     plan = csv_parsing.csv_records(lines, 16)._jdf.queryExecution().optimizedPlan().toString()
     assert "RepartitionByExpression [object_key" in plan
+
+
+def test_standard_columns_are_found_once_per_delivery(spark):
+    # made-up delivery: other column order and case, one empty field
+    rows = [("k", 1, "PAIS,x,fecha_de_reporte,consumo"), ("k", 2, 'Bolivia,"1,5",11/02/2023,\r')]
+    lines = spark.createDataFrame(rows, "object_key string, line_no long, line string")
+    headers, data = csv_parsing.headers_and_data(lines)
+    directory = spark.createDataFrame([], "full_name string, code string")
+    read = standardize_fields(csv_parsing.with_header(data, headers), directory, keep_raw=("pais", "x"))
+    row = read.collect()[0]
+    assert (row["CTRY_CD"], str(row["RPRT_DT"]), row["CNSMPT"], row["RT"]) == ("BO", "2023-11-02", None, None)
+    assert (row["raw_pais"], row["raw_x"]) == ("Bolivia", "1,5")
+    places = headers.collect()[0]["places"]
+    assert places[:2] == [2, 0] and places[2] == -1
