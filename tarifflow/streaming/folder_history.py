@@ -50,15 +50,14 @@ def load_complete_files(spark: SparkSession, root: str, expected: DataFrame, dir
     publish_layer(spark, state.unionByName(done), f"{work}/loaded")
 
 
-def stream_folder_history(
-    spark: SparkSession, root: str, expected: DataFrame, directory: DataFrame, work: str, files_per_batch: int = 1000
-) -> None:
+def stream_folder_history(spark: SparkSession, root: str, expected: DataFrame, directory: DataFrame, work: str) -> None:
     """Load the files that have arrived below ``root`` since the last run into the history at ``work``.
 
     Progress is kept there, so a run that stopped is continued by the next one. Each run ends with a look
-    at files held back earlier, whose growth alone starts no batch.
+    at files held back earlier, whose growth alone starts no batch. A look covers the whole folder, so all
+    new files make one batch: smaller ones would only look again at what the first has loaded.
     """
-    files = spark.readStream.format("binaryFile").schema(FILE).option("recursiveFileLookup", True).option("maxFilesPerTrigger", files_per_batch)
+    files = spark.readStream.format("binaryFile").schema(FILE).option("recursiveFileLookup", True)
     arrivals = files.load(root).select("path")
 
     def load(_: DataFrame, __: int) -> None:  # the new files only say that it is time to look

@@ -51,3 +51,13 @@ def test_growing_and_late_files_are_loaded_once(spark, odd, tmp_path, monkeypatc
     want = complete_history(manifest, folder_lines(spark, root), workbook_cells(scan), workbook_properties(scan), directory)
     got = sorted(map(str, fh.read_folder_history(spark, work).collect()))
     assert got and got == sorted(map(str, want.collect()))
+
+
+def test_looks_at_the_folder_do_not_grow_with_its_files(spark, tmp_path, monkeypatch):
+    root, looks = tmp_path / "landing", []
+    root.mkdir()
+    for i in range(1200):
+        (root / f"{i}.csv").touch()
+    monkeypatch.setattr(fh, "load_complete_files", lambda *_: looks.append(1))
+    fh.stream_folder_history(spark, str(root), None, None, str(tmp_path / "work"))
+    assert len(looks) == 2  # one for the new files, one for those held back
