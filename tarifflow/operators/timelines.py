@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tarifflow import config
 from tarifflow.functions.prices import PRICE_TYPE, price_number
+from tarifflow.operators.csv_records import TASK_ROWS, shuffle_partitions
 
 TARIFF = ("feed_country", "SPLY_NM_FULL", "RT", "TP_CHRG", "CNSMPT")
 
@@ -60,7 +61,7 @@ def newest_prices(start: np.ndarray, end: np.ndarray, _: np.ndarray, kwh: np.nda
     return [days[turns][held], days[np.append(turns[1:], 0)][held], price[turns][held]]
 
 
-def effective_price_timeline(history: DataFrame) -> DataFrame:
+def effective_price_timeline(history: DataFrame, n_rows: int = 0) -> DataFrame:
     """One price per tariff and day, as intervals [valid_from, valid_to) of equal price.
 
     Deliveries overlap and correct each other: on every day the row of the
@@ -68,15 +69,23 @@ def effective_price_timeline(history: DataFrame) -> DataFrame:
     the newest first, so a tariff's list is bounded by the calendar, not by
     how often it was delivered. Its spans are then laid over each other from
     the oldest to the newest, once each.
+
+    Rows move once, to their tariff's task, and are sorted there. ``n_rows``, about how many rows the
+    history has, gives more tasks to a large one.
     """
-    start, end = F.col("INV_PBL_RT_START"), F.col("INV_PBL_RT_END")
-    priced = history.select(
+    read = history.select(
         *TARIFF,
-        start.alias("start"),
-        end.alias("end"),
-        F.struct("snapshot_date", "source_key", "record_no", price_number(F.col("PRC_PER_KWH_WH_IVA_PBL_RT")).alias("kwh")).alias("row"),
-    ).where((F.col("start") < F.col("end")) & F.col("row.kwh").isNotNull())
-    spans = priced.groupBy(*TARIFF, "start", "end").agg(F.max("row").alias("row"))
+        F.col("INV_PBL_RT_START").alias("start"),
+        F.col("INV_PBL_RT_END").alias("end"),
+        "snapshot_date",
+        "source_key",
+        "record_no",
+        price_number(F.col("PRC_PER_KWH_WH_IVA_PBL_RT")).alias("kwh"),
+    )
+    # Not a filter: Spark would put that before parsing, and so parse every date and price twice.
+    row = F.when((F.col("start") < F.col("end")) & F.col("kwh").isNotNull(), F.struct("snapshot_date", "source_key", "record_no", "kwh"))
+    read = read.repartition(max(shuffle_partitions(history), -(-n_rows // TASK_ROWS)), *TARIFF)
+    spans = read.groupBy(*TARIFF, "start", "end").agg(F.max(row).alias("row")).where("row is not null")
     spans = spans.withColumn("kwh", F.col("row.kwh")).withColumn("arrived", F.lit(None).cast("date"))
     return runs_per_tariff(spans, "row", newest_prices, {"valid_from": "date", "valid_to": "date", "kwh": "price"})
 

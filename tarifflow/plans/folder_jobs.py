@@ -321,16 +321,19 @@ def price_changes(spark: SparkSession, folder: str) -> DataFrame:
     return history_ops.price_changes(hist, deliveries)
 
 
+def _timeline(spark: SparkSession, folder: str) -> DataFrame:
+    land, _, _, _, hist = _history_parts(spark, folder)
+    return timelines.effective_price_timeline(hist, land.lines.count())
+
+
 def effective_price_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """One energy price per tariff and day over all deliveries, as date intervals; writes the table."""
-    path = publish_layer(spark, timelines.effective_price_timeline(_history(spark, folder)), workspace(spark, "tables", "price_timeline"))
-    return spark.read.parquet(path)
+    return spark.read.parquet(publish_layer(spark, _timeline(spark, folder), workspace(spark, "tables", "price_timeline")))
 
 
 def monthly_price_index(spark: SparkSession, folder: str) -> DataFrame:
     """How average energy prices move from month to month in 2023 and 2024."""
-    timeline = timelines.effective_price_timeline(_history(spark, folder))
-    return timelines.monthly_price_index(timeline, _dt.date(2023, 1, 1), _dt.date(2024, 12, 1))
+    return timelines.monthly_price_index(_timeline(spark, folder), _dt.date(2023, 1, 1), _dt.date(2024, 12, 1))
 
 
 def price_restatements(spark: SparkSession, folder: str) -> DataFrame:

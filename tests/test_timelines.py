@@ -110,3 +110,8 @@ def test_many_spans_of_one_tariff_are_laid_over_each_other():
     first, stop, price = newest_prices(start, end, None, kwh)
     assert {d: k for s, e, k in zip(first.tolist(), stop.tolist(), price.tolist()) for d in range(s, e)} == want
     assert not any((stop[:-1] == first[1:]) & (price[:-1] == price[1:]))
+
+
+def test_timeline_moves_rows_once(spark, capsys):
+    effective_price_timeline(spark.createDataFrame(history_rows(), HISTORY)).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
